@@ -10,9 +10,11 @@ before calling these, since predicates do not pass through ``mapInArrow``.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,6 +208,8 @@ def extract(pages: DataFrame, kind: str) -> DataFrame:
     Returns ``page_id``, ``url`` and the extractor's columns, one row per
     extracted item.  Runs per Arrow batch on the executors.
     """
+    # Ship this module's extractors with the task, so executors need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fn, item_schema = _KINDS[kind]
     out_schema = T.StructType([T.StructField("page_id", T.LongType()),
                                T.StructField("url", T.StringType())] + list(item_schema.fields))
