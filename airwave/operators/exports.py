@@ -57,23 +57,32 @@ def league_of_file(file_col) -> F.Column:
     return out
 
 
-def fill_rightwards(arr) -> F.Column:
-    """Each position takes the last non-null element at or before it."""
-    return F.transform(arr, lambda x, i: F.coalesce(
-        x, F.try_element_at(F.filter(F.slice(arr, 1, i + 1), lambda y: y.isNotNull()), F.lit(-1))))
+def target_marks(cells) -> F.Column:
+    """Positions and names of the non-null cells of a target row."""
+    marked = F.transform(cells, lambda x, i: F.struct(i.alias("pos"), x.alias("target")))
+    return F.filter(marked, lambda m: m["target"].isNotNull())
 
 
 def metric_headers(grid: DataFrame, layout: Layout) -> DataFrame:
-    """One row per file: ``names ARRAY<STRUCT<target, name>>`` of its metric cells."""
+    """One row per file: ``names ARRAY<STRUCT<target, name>>`` of its metric cells.
+
+    A target is written above its first metric only, so each metric takes the
+    last target at or left of its position.  The marks are built inside the
+    per-file aggregate, so each metric looks through the few targets only.
+    """
     rows = grid.filter(F.col("row_no").isin(layout.target_row, layout.header_row))
     per_file = rows.groupBy("file").agg(
-        F.max(F.when(F.col("row_no") == layout.target_row, F.col("cells"))).alias("targets"),
+        F.max(F.when(F.col("row_no") == layout.target_row, target_marks(F.col("cells")))).alias("marks"),
         F.max(F.when(F.col("row_no") == layout.header_row, F.col("cells"))).alias("header"))
-    targets = fill_rightwards(F.col("targets"))
     start = layout.first_metric
+
+    def target_at(pos):
+        hit = F.filter(F.col("marks"), lambda m: m["pos"] <= pos)
+        return F.try_element_at(hit, F.lit(-1))["target"]
+
     names = F.transform(
         F.slice(F.col("header"), start + 1, 1 << 30),
-        lambda h, i: F.struct(F.get(targets, i + start).alias("target"), h.alias("name")))
+        lambda h, i: F.struct(target_at(i + start).alias("target"), h.alias("name")))
     return per_file.select("file", F.coalesce(names, F.array().cast(
         "array<struct<target:string,name:string>>")).alias("names"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airwave.operators import exports, fixtures, guide, magazine, report, spans, summary, winter
 from airwave.plans.config import DEFAULT, RunConfig
-from airwave.session import run_folder
+from airwave.session import materialize, run_folder
 from airwave.sources import pages as page_src
 from airwave.sources import sinks
 from airwave.sources.tables import Tables
@@ -266,7 +266,7 @@ def reach_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) ->
 def replace_league_partition(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Store the report by league, rewrite one league with its period rows, read it back."""
     t = Tables(spark, path)
-    rows = _report(t).select("file", "row_no", "league", "date")
+    rows = materialize(_report(t).select("file", "row_no", "league", "date"))
     out = run_folder(spark, "report-by-league")
     sinks.write_partitioned(rows, out, "league")
     rewrite = rows.filter(F.col("date").between(F.lit(cfg.period_start).cast("date"),
@@ -279,7 +279,8 @@ def replace_league_partition(spark: SparkSession, path: str, cfg: RunConfig = DE
 def roll_forward_history(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Roll the report snapshot forward from the history date to the end of the period."""
     t = Tables(spark, path)
-    rows = _report(t).select("file", "row_no", "league", "market", "channel", "date", "start_ts")
+    rows = materialize(_report(t).select("file", "row_no", "league", "market", "channel", "date",
+                                         "start_ts"))
     out = run_folder(spark, "report-history")
     key = ["league", "market", "channel", "date", "start_ts"]
     history = rows.filter(F.col("date") < F.lit(cfg.period_start).cast("date"))
@@ -338,7 +339,7 @@ def first_run_audience(spark: SparkSession, path: str) -> DataFrame:
 
 
 def top_live_match_per_round(spark: SparkSession, path: str) -> DataFrame:
-    rep = _report(Tables(spark, path))
+    rep = materialize(_report(Tables(spark, path)))
     return summary.top_live_match_per_round(summary.live_match_audience(rep), rep)
 
 
@@ -352,7 +353,7 @@ def top_match_per_league(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _summary_tables(t: Tables, cfg: RunConfig) -> dict[str, DataFrame]:
-    rep = _report(t)
+    rep = materialize(_report(t))
     breakdown = summary.channel_breakdown(summary.keep_live_or_first(rep))
     labels = summary.blank_repeated_labels(breakdown)
     first_run = summary.first_run_audience(rep)

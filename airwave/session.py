@@ -65,3 +65,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(checkpoint_root(spark).rstrip("/"),
                         f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where several outputs consume one result: the lineage is cut, so a
+    lost executor re-reads the checkpoint instead of recomputing the inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
