@@ -6,10 +6,13 @@ find such chains, stitch them into one airing, take the re-measured metrics
 for the whole airing from the crosstab export (halves are never summed), and
 write the request lines that ask for those re-measurements.
 
-Plan shape: exact repeats are found with one window over the row's own fields;
-chains are linked with a single window partitioned by (league, market,
+Plan shape: exact repeats are found with one window over the row's own
+fields, run over boundary rows only (rows ending 26:00:00 or starting
+02:00:00); chains are linked with windows partitioned by (league, market,
 channel, title) and ordered by date, so only boundary rows of one programme
-title on one channel share a task.  Stitching reuses that partitioning.
+title on one channel share a task.  Airings that pass unchanged are never
+shuffled for the linking: an anti-join on (file, row_no) against the chain
+members, a small set, removes the halves.
 """
 
 from __future__ import annotations
@@ -46,14 +49,23 @@ def with_representative(airings: DataFrame) -> DataFrame:
     return airings.withColumn("rep_row_no", F.min("row_no").over(same))
 
 
-def link_chains(airings: DataFrame) -> DataFrame:
+def boundary_rows(airings: DataFrame) -> DataFrame:
+    """Season boundary rows, each with ``rep_row_no`` (see ``with_representative``).
+
+    Only boundary rows can be halves of a cut programme, so the repeat test,
+    whose window is keyed by every field of the row, runs over them alone.
+    """
+    return with_representative(season_airings(airings).filter(is_boundary()))
+
+
+def link_chains(boundary: DataFrame) -> DataFrame:
     """Chain boundary rows; one row per distinct boundary row.
 
-    Adds ``chain_file``, ``chain_row_no`` (first row of the chain), ``chain_pos``
-    (from 1), ``chain_len``, ``last_end`` and ``total_dur_s`` over the chain.
+    ``boundary`` is the output of ``boundary_rows``.  Adds ``chain_file``,
+    ``chain_row_no`` (first row of the chain), ``chain_pos`` (from 1),
+    ``chain_len``, ``first_date``, ``last_end`` and ``total_dur_s``.
     """
-    reps = with_representative(airings)
-    boundary = reps.filter((F.col("row_no") == F.col("rep_row_no")) & is_boundary())
+    boundary = boundary.filter(F.col("row_no") == F.col("rep_row_no"))
     boundary = boundary.withColumn("start_s", clock_to_seconds("start"))
     order = Window.partitionBy(*CHAIN_KEYS).orderBy("date", "start_s", "file", "row_no")
     linked = ((F.col("start") == DAY_START_TEXT)
@@ -80,7 +92,7 @@ def find_day_spans(airings: DataFrame) -> DataFrame:
     One row per distinct boundary row of the season airings; lone boundary
     rows have ``paired`` false and a null chain.
     """
-    chains = link_chains(season_airings(airings))
+    chains = link_chains(boundary_rows(airings))
     paired = F.col("chain_len") > 1
     return chains.select(
         "file", "row_no", paired.alias("paired"),
@@ -89,16 +101,23 @@ def find_day_spans(airings: DataFrame) -> DataFrame:
         F.when(paired, F.col("chain_pos")).cast("int").alias("chain_pos"))
 
 
-def paired_rows(airings: DataFrame) -> DataFrame:
+def paired_rows(boundary: DataFrame) -> DataFrame:
     """Chain members (chains of two or more rows) with their chain columns."""
-    return link_chains(season_airings(airings)).filter(F.col("chain_len") > 1)
+    return link_chains(boundary).filter(F.col("chain_len") > 1)
+
+
+def absorbed_rows(boundary: DataFrame, members: DataFrame) -> DataFrame:
+    """``(file, row_no)`` of chain members and of their exact repeats."""
+    keys = members.select("file", F.col("row_no").alias("rep_row_no"))
+    return boundary.join(keys, ["file", "rep_row_no"], "left_semi").select("file", "row_no")
 
 
 def unpaired_airings(airings: DataFrame) -> DataFrame:
     """Season airings that are not halves of a cut programme (nor repeats of one)."""
-    season = with_representative(season_airings(airings))
-    members = paired_rows(airings).select("file", F.col("row_no").alias("rep_row_no"))
-    return season.join(members, ["file", "rep_row_no"], "left_anti").select("file", "row_no")
+    boundary = boundary_rows(airings)
+    absorbed = absorbed_rows(boundary, paired_rows(boundary))
+    return season_airings(airings).join(absorbed, ["file", "row_no"], "left_anti") \
+        .select("file", "row_no")
 
 
 def first_crosstab_metrics(crosstab: DataFrame) -> DataFrame:
@@ -109,7 +128,7 @@ def first_crosstab_metrics(crosstab: DataFrame) -> DataFrame:
 
 def override_span_metrics(airings: DataFrame, crosstab: DataFrame) -> DataFrame:
     """Re-measured metrics for each chain, keyed by ``<first date> <channel>``."""
-    heads = paired_rows(airings).filter(F.col("chain_pos") == 1).select(
+    heads = paired_rows(boundary_rows(airings)).filter(F.col("chain_pos") == 1).select(
         "chain_file", "chain_row_no", "league", span_key("first_date", "channel").alias("span_key"))
     return heads.join(first_crosstab_metrics(crosstab), ["league", "span_key"], "left").select(
         "chain_file", "chain_row_no", "span_key", "metrics")
@@ -122,10 +141,10 @@ def rated_airings(airings: DataFrame, crosstab: DataFrame) -> DataFrame:
     the summed duration and the crosstab's re-measured metrics (null when the
     crosstab lacks the span).  Other airings pass unchanged, repeats included.
     """
-    season = with_representative(season_airings(airings))
-    members = paired_rows(airings)
-    member_keys = members.select("file", F.col("row_no").alias("rep_row_no"))
-    passing = season.join(member_keys, ["file", "rep_row_no"], "left_anti").select(
+    boundary = boundary_rows(airings)
+    members = paired_rows(boundary)
+    absorbed = absorbed_rows(boundary, members)
+    passing = season_airings(airings).join(absorbed, ["file", "row_no"], "left_anti").select(
         "file", "row_no", "league", "market", "title", "description", "channel", "date",
         "start", "end", "dur", F.lit(False).alias("is_stitched"), "metrics")
     heads = members.filter(F.col("chain_pos") == 1).withColumn(
@@ -140,7 +159,7 @@ def rated_airings(airings: DataFrame, crosstab: DataFrame) -> DataFrame:
 
 def span_requests(airings: DataFrame, channels: DataFrame) -> DataFrame:
     """Re-measurement request lines, one per chain member, distinct per league."""
-    members = paired_rows(airings).join(channels, "channel", "inner")
+    members = paired_rows(boundary_rows(airings)).join(channels, "channel", "inner")
     line = request_line(F.col("date"), F.col("code"), clock_to_seconds("start"),
                         clock_to_seconds("end"), span_key("first_date", "channel"))
     return members.select("league", line.alias("line")).filter(F.col("line").isNotNull()).distinct()
