@@ -2,7 +2,8 @@
 
 Each statement lives in ``airwave/operators/sql/<job>.sql`` beside the operator
 code and reads the stored tables as views named after them.  A statement may
-name another one as ``{job}``; it is inlined as a subquery.  The SQL is a
+name another one as ``{name}``; it is inlined as a subquery.  Shared pieces
+that are not jobs themselves live in ``sql/parts/``.  The SQL is a
 second, independent statement of each job's rules, used to check it.
 """
 
@@ -17,7 +18,10 @@ _REF = re.compile(r"\{([a-z_]+)\}")
 
 
 def _raw(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        path = SQL_DIR / "parts" / f"{name}.sql"
+    return path.read_text(encoding="utf-8")
 
 
 def _expand(name: str, seen: tuple[str, ...] = ()) -> str:
