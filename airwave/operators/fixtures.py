@@ -59,9 +59,15 @@ def fill_fixture_dates(rows: DataFrame) -> DataFrame:
     return out.withColumn("date", F.try_to_date(F.col("date_text"), "dd/MM/yyyy"))
 
 
-def build_fixtures(pages: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
-    """Numbered, team-resolved fixtures per league season in report time."""
-    rows = fill_fixture_dates(extract_fixture_rows(latest_pages(fixture_pages(pages))))
+def build_fixtures(pages: DataFrame, aliases: DataFrame, teams: DataFrame,
+                   season: str = "2024-2025") -> DataFrame:
+    """Numbered, team-resolved fixtures of one league season in report time.
+
+    ``season`` is the season as written in the page URLs; only that season's
+    round pages are read, so the numbering runs within one league season.
+    """
+    season_pages = fixture_pages(pages).filter(F.col("url").contains(f"-{season}/round-"))
+    rows = fill_fixture_dates(extract_fixture_rows(latest_pages(season_pages)))
     rows = rows.filter(F.col("time").isNotNull() & (trim_all(F.col("time")) != ""))
     site = at_seconds(F.col("date"), hm_to_seconds(trim_all(F.col("time"))))
     rows = rows.withColumn("kickoff", F.timestamp_add("HOUR", F.lit(SITE_TO_REPORT_HOURS), site))

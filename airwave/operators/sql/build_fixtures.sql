@@ -1,8 +1,8 @@
--- Numbered, team-resolved fixtures of the latest fetch of every fixture page, in report time.
+-- Numbered, team-resolved 2024-2025 fixtures of the latest fetch of every round page, in report time.
 WITH latest AS (
     SELECT page_id FROM (
         SELECT page_id, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS k
-        FROM web_pages WHERE contains(url, 'fixtures.example.test/'))
+        FROM web_pages WHERE contains(url, 'fixtures.example.test/') AND contains(url, '-2024-2025/round-'))
     WHERE k = 1
 ),
 rows AS (

@@ -94,7 +94,9 @@ def _league_rank(order: list[str]) -> F.Column:
 def channel_breakdown(kept: DataFrame) -> DataFrame:
     """The four measures by league, air type and channel, with a display order ``ord``.
 
-    The order runs over the aggregated rows (leagues × air types × channels).
+    The order runs over the aggregated rows: at most leagues × 2 × channels, a
+    size set by the league and channel lists rather than by the airings, so a
+    single ordered window over them is the cheapest plan.
     """
     agg = kept.groupBy("league", "air_type", "channel").agg(*four_measures())
     display = Window.orderBy(_league_rank(BREAKDOWN_LEAGUE_ORDER), "league",

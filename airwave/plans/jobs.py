@@ -40,8 +40,8 @@ def _rated(t: Tables) -> DataFrame:
     return spans.rated_airings(_programme(t), _crosstab(t))
 
 
-def _fixtures(t: Tables) -> DataFrame:
-    return fixtures.build_fixtures(t.web_pages, t.team_aliases, t.team_names)
+def _fixtures(t: Tables, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return fixtures.build_fixtures(t.web_pages, t.team_aliases, t.team_names, cfg.fixture_season)
 
 
 def _matched(t: Tables) -> DataFrame:
