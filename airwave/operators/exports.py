@@ -6,11 +6,12 @@ metrics, and the data rows follow.  Markets are written only on the first row
 of a block; subtotal rows (摘要), a DUMMY row per file and rows listed under a
 market other than the channel's own are noise.
 
-Plan shape: the header rows of each file are folded into one small row per
-file (a partial aggregate), joined back to the data rows on ``file``; the
-market fill-down is a window partitioned by ``file`` and ordered by
-``row_no``.  One sheet is bounded by the spreadsheet row limit, so a file never
-grows without bound even when a few files hold most rows.
+Plan shape: each layout's sheets are scanned once and shuffled once, by
+``file``.  Windows over that partitioning carry the file's target and header
+rows to its data rows and fill the market down by ``row_no``, so the header
+rows need neither a second scan of the grid nor a join.  One sheet is bounded
+by the spreadsheet row limit, so a window group never grows without bound
+even when a few files hold most rows.
 """
 
 from __future__ import annotations
@@ -63,28 +64,34 @@ def target_marks(cells) -> F.Column:
     return F.filter(marked, lambda m: m["target"].isNotNull())
 
 
-def metric_headers(grid: DataFrame, layout: Layout) -> DataFrame:
-    """One row per file: ``names ARRAY<STRUCT<target, name>>`` of its metric cells.
+NAMES_TYPE = "array<struct<target:string,name:string>>"
 
-    A target is written above its first metric only, so each metric takes the
-    last target at or left of its position.  The marks are built inside the
-    per-file aggregate, so each metric looks through the few targets only.
-    """
-    rows = grid.filter(F.col("row_no").isin(layout.target_row, layout.header_row))
-    per_file = rows.groupBy("file").agg(
-        F.max(F.when(F.col("row_no") == layout.target_row, target_marks(F.col("cells")))).alias("marks"),
-        F.max(F.when(F.col("row_no") == layout.header_row, F.col("cells"))).alias("header"))
-    start = layout.first_metric
 
+def metric_names(marks, header, first_metric: int) -> F.Column:
+    """``ARRAY<STRUCT<target, name>>`` of the metric cells of a header row.
+
+    ``marks`` are the target row's ``target_marks``.  A target is written
+    above its first metric only, so each metric takes the last target at or
+    left of its position.
+    """
     def target_at(pos):
-        hit = F.filter(F.col("marks"), lambda m: m["pos"] <= pos)
+        hit = F.filter(marks, lambda m: m["pos"] <= pos)
         return F.try_element_at(hit, F.lit(-1))["target"]
 
     names = F.transform(
-        F.slice(F.col("header"), start + 1, 1 << 30),
-        lambda h, i: F.struct(target_at(i + start).alias("target"), h.alias("name")))
-    return per_file.select("file", F.coalesce(names, F.array().cast(
-        "array<struct<target:string,name:string>>")).alias("names"))
+        F.slice(header, first_metric + 1, 1 << 30),
+        lambda h, i: F.struct(target_at(i + first_metric).alias("target"), h.alias("name")))
+    return F.coalesce(names, F.array().cast(NAMES_TYPE))
+
+
+def metric_headers(grid: DataFrame, layout: Layout) -> DataFrame:
+    """One row per file: ``names ARRAY<STRUCT<target, name>>`` of its metric cells."""
+    rows = grid.filter(F.col("row_no").isin(layout.target_row, layout.header_row))
+    per_file = rows.groupBy("file").agg(
+        F.max(F.when(F.col("row_no") == layout.target_row, target_marks(F.col("cells")))).alias("marks"),
+        F.max(F.when(F.col("row_no") == layout.header_row, F.col("cells"))).alias("header"))
+    return per_file.select("file", metric_names(F.col("marks"), F.col("header"), layout.first_metric)
+                           .alias("names"))
 
 
 def _cell(i: int) -> F.Column:
@@ -94,13 +101,25 @@ def _cell(i: int) -> F.Column:
 def layout_rows(grid: DataFrame, layout: Layout) -> DataFrame:
     """Data rows of one layout after fill-down and removal of subtotal and DUMMY rows.
 
-    Adds ``raw_market`` (filled down), ``market`` (normalised), ``league`` and
-    ``home_ok`` (the home-market rule on the layout's channel text).
+    Adds ``names`` (the file's metric names), ``raw_market`` (filled down),
+    ``market`` (normalised), ``league`` and ``home_ok`` (the home-market rule
+    on the layout's channel text).  The sheet is read once and shuffled once,
+    by file: the target and header rows travel with the data rows of their
+    file and are picked up by windows over that partitioning.
     """
     sheet = grid.filter(F.col("sheet") == layout.sheet)
-    data = sheet.filter(F.col("row_no") > layout.header_row)
-    by_file = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    data = data.withColumn("raw_market", F.last(_cell(0), ignorenulls=True).over(by_file))
+    whole_file = Window.partitionBy("file").orderBy("row_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    is_target, is_header = F.col("row_no") == layout.target_row, F.col("row_no") == layout.header_row
+    sheet = sheet.withColumn("_marks", F.first(F.when(is_target, target_marks(F.col("cells"))),
+                                               ignorenulls=True).over(whole_file))
+    header_names = F.when(is_header, metric_names(F.col("_marks"), F.col("cells"), layout.first_metric))
+    sheet = sheet.withColumn("names", F.coalesce(F.first(header_names, ignorenulls=True).over(whole_file),
+                                                 F.array().cast(NAMES_TYPE)))
+    data_market = F.when(F.col("row_no") > layout.header_row, _cell(0))
+    sheet = sheet.withColumn("raw_market", F.last(data_market, ignorenulls=True).over(upto))
+    data = sheet.filter(F.col("row_no") > layout.header_row).drop("_marks")
     title = _cell(1)
     keep = ~title.eqNullSafe(SUBTOTAL) & ~F.col("raw_market").eqNullSafe(DUMMY_MARKET)
     if layout.drop_null_title:
@@ -113,17 +132,14 @@ def layout_rows(grid: DataFrame, layout: Layout) -> DataFrame:
                                                   layout.extra_national)))
 
 
-def _with_metrics(rows: DataFrame, grid: DataFrame, layout: Layout) -> DataFrame:
-    headers = metric_headers(grid.filter(F.col("sheet") == layout.sheet), layout)
-    joined = rows.join(headers, "file", "left")
-    return joined.withColumn("metrics", metric_block(F.col("cells"), F.col("names"),
-                                                     layout.first_metric))
+def _with_metrics(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.withColumn("metrics", metric_block(F.col("cells"), F.col("names"), layout.first_metric))
 
 
 def clean_programme_export(grid: DataFrame) -> DataFrame:
     """Programme export (节目) grids to typed airing rows with a nested metric block."""
     rows = layout_rows(grid, PROGRAMME).filter("home_ok")
-    rows = _with_metrics(rows, grid, PROGRAMME)
+    rows = _with_metrics(rows, PROGRAMME)
     return rows.select(
         "file", "row_no", "league", "market",
         _cell(1).alias("title"), _cell(2).alias("description"), _cell(3).alias("channel"),
@@ -134,14 +150,14 @@ def clean_programme_export(grid: DataFrame) -> DataFrame:
 def clean_crosstab_export(grid: DataFrame) -> DataFrame:
     """Crosstab export (交互分析) grids to span-key rows with re-measured metrics."""
     rows = layout_rows(grid, CROSSTAB).filter("home_ok")
-    rows = _with_metrics(rows, grid, CROSSTAB)
+    rows = _with_metrics(rows, CROSSTAB)
     return rows.select("file", "row_no", "league", "market", _cell(1).alias("span_key"), "metrics")
 
 
 def clean_slot_export(grid: DataFrame) -> DataFrame:
     """Slot export (载体) grids to rated slot rows keyed by slot key."""
     rows = layout_rows(grid, SLOT).filter("home_ok")
-    rows = _with_metrics(rows, grid, SLOT)
+    rows = _with_metrics(rows, SLOT)
     return rows.select(
         "file", "row_no", "league", "market", _cell(1).alias("slot_key"), _cell(2).alias("channel"),
         F.try_to_date(_cell(3), "yyyy-MM-dd").alias("date"), _cell(4).alias("weekday"),
