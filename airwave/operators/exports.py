@@ -6,12 +6,12 @@ metrics, and the data rows follow.  Markets are written only on the first row
 of a block; subtotal rows (摘要), a DUMMY row per file and rows listed under a
 market other than the channel's own are noise.
 
-Plan shape: each layout's sheets are scanned once and shuffled once, by
-``file``.  Windows over that partitioning carry the file's target and header
-rows to its data rows and fill the market down by ``row_no``, so the header
-rows need neither a second scan of the grid nor a join.  One sheet is bounded
-by the spreadsheet row limit, so a window group never grows without bound
-even when a few files hold most rows.
+Plan shape: no operator keys a whole file to one task, since one file may
+hold a large share of all rows.  The market is filled down in fixed blocks
+of row numbers within a file, with the value carried across blocks taken
+from a small per-block summary, and each file's metric names come from an
+aggregate over its two header rows; both reach the data rows in one join,
+so the data rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -98,28 +98,39 @@ def _cell(i: int) -> F.Column:
     return F.get(F.col("cells"), i)
 
 
+# Consecutive row numbers windowed together; bounds the rows one task holds for one file.
+FILL_BLOCK_ROWS = 1 << 16
+
+
 def layout_rows(grid: DataFrame, layout: Layout) -> DataFrame:
     """Data rows of one layout after fill-down and removal of subtotal and DUMMY rows.
 
     Adds ``names`` (the file's metric names), ``raw_market`` (filled down),
     ``market`` (normalised), ``league`` and ``home_ok`` (the home-market rule
-    on the layout's channel text).  The sheet is read once and shuffled once,
-    by file: the target and header rows travel with the data rows of their
-    file and are picked up by windows over that partitioning.
+    on the layout's channel text).
+
+    No step groups a whole file into one task.  Data rows are windowed in
+    blocks of ``FILL_BLOCK_ROWS`` consecutive row numbers of one file; the
+    market carried into a block from the file's earlier blocks, and the
+    file's metric names, come from a one-row-per-block table joined back on
+    ``(file, block)``, so the data rows are shuffled once.
     """
     sheet = grid.filter(F.col("sheet") == layout.sheet)
-    whole_file = Window.partitionBy("file").orderBy("row_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    is_target, is_header = F.col("row_no") == layout.target_row, F.col("row_no") == layout.header_row
-    sheet = sheet.withColumn("_marks", F.first(F.when(is_target, target_marks(F.col("cells"))),
-                                               ignorenulls=True).over(whole_file))
-    header_names = F.when(is_header, metric_names(F.col("_marks"), F.col("cells"), layout.first_metric))
-    sheet = sheet.withColumn("names", F.coalesce(F.first(header_names, ignorenulls=True).over(whole_file),
-                                                 F.array().cast(NAMES_TYPE)))
-    data_market = F.when(F.col("row_no") > layout.header_row, _cell(0))
-    sheet = sheet.withColumn("raw_market", F.last(data_market, ignorenulls=True).over(upto))
-    data = sheet.filter(F.col("row_no") > layout.header_row).drop("_marks")
+    data = sheet.filter(F.col("row_no") > layout.header_row).withColumn(
+        "_block", F.floor(F.col("row_no") / FILL_BLOCK_ROWS).cast("long"))
+    in_block = Window.partitionBy("file", "_block").orderBy("row_no").rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = data.withColumn("_local", F.last(_cell(0), ignorenulls=True).over(in_block))
+    blocks = data.groupBy("file", "_block").agg(
+        F.max_by(_cell(0), F.when(_cell(0).isNotNull(), F.col("row_no"))).alias("_block_last"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_carry", F.last("_block_last", ignorenulls=True).over(earlier)) \
+        .join(metric_headers(sheet, layout), "file", "left")
+    keys = F.col("l.file").eqNullSafe(F.col("b.file")) & (F.col("l._block") == F.col("b._block"))
+    data = local.alias("l").join(blocks.alias("b"), keys, "left").select(
+        "l.*", F.coalesce(F.col("b.names"), F.array().cast(NAMES_TYPE)).alias("names"),
+        F.coalesce(F.col("l._local"), F.col("b._carry")).alias("raw_market"),
+    ).drop("_block", "_local")
     title = _cell(1)
     keep = ~title.eqNullSafe(SUBTOTAL) & ~F.col("raw_market").eqNullSafe(DUMMY_MARKET)
     if layout.drop_null_title:

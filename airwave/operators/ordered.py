@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def carry_forward(df: DataFrame, order_col: str, value_col: str, out_col: str,
+def carry_forward(df: DataFrame, order_cols: str | list[str], value_col: str, out_col: str,
                   partitions: int | None = None) -> DataFrame:
-    """Add ``out_col``: the last non-null ``value_col`` at or before each row by ``order_col``.
+    """Add ``out_col``: the last non-null ``value_col`` at or before each row by ``order_cols``.
 
-    ``order_col`` must be unique.
+    ``order_cols`` (one name or a list) should identify a row; rows that tie
+    on them are taken in no fixed order.
     """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
-    upto = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    parted = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    upto = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto))
     summary = local.groupBy("_part").agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col)))
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.struct(*cols)))
         .alias("_part_last"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumn("_carry", F.last("_part_last", ignorenulls=True).over(earlier))

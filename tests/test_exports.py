@@ -85,3 +85,25 @@ def test_tag_report_files_by_prefix_and_sheet(spark):
     grid = programme_grid(spark, "epl_lower.xlsx", []).unionByName(crosstab_grid(spark))
     out = {(r.file, r.league, r.layout, r.n_rows) for r in exports.tag_report_files(grid).collect()}
     assert out == {("epl_lower.xlsx", None, "programme", 3), ("GER_span.xlsx", "Bundesliga", "crosstab", 8)}
+
+
+def test_fill_down_across_row_blocks_matches_one_block(spark, small_tables, monkeypatch):
+    """Markets carried across many small row blocks equal those of one block per file."""
+    import os
+
+    from airwave.sources.tables import Tables
+    odd = os.path.join(os.path.dirname(small_tables), "odd")
+    cols = ["file", "row_no", "raw_market", "names"]
+    for folder in (small_tables, odd):
+        grid = Tables(spark, folder).export_grid
+
+        def rows():
+            out = exports.layout_rows(grid, exports.PROGRAMME).select(*cols).collect()
+            return sorted(map(tuple, out), key=repr)
+
+        one_block = rows()
+        monkeypatch.setattr(exports, "FILL_BLOCK_ROWS", 2)
+        many_blocks = rows()
+        monkeypatch.undo()
+        assert many_blocks == one_block
+        assert any(r[1] >= 6 and r[2] is not None for r in many_blocks)
