@@ -1,9 +1,10 @@
 """Carrying a value forward along a total order without a single-task window.
 
-A window with no partition key moves every row into one task.  Instead the
-rows are range-partitioned on the order column; each partition carries its
-own last value forward, and a tiny per-partition summary (one row per
-partition) supplies the value carried in from earlier partitions.
+A window with no partition key moves every row into one task.  Instead rows
+are windowed in fixed blocks of consecutive positions; a tiny per-block
+summary (one row per block) supplies the value carried in from earlier
+blocks.  Blocks come from the position alone, so every branch of the plan
+sees the same blocks, with no sampled range bounds to keep in step.
 """
 
 from __future__ import annotations
@@ -11,24 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Consecutive positions windowed together: the most rows one task holds.
+BLOCK_ROWS = 1 << 16
 
-def carry_forward(df: DataFrame, order_cols: str | list[str], value_col: str, out_col: str,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``out_col``: the last non-null ``value_col`` at or before each row by ``order_cols``.
 
-    ``order_cols`` (one name or a list) should identify a row; rows that tie
-    on them are taken in no fixed order.
+def carry_forward(df: DataFrame, pos_col: str, value_col: str, out_col: str,
+                  block_rows: int | None = None) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` at or before each row by ``pos_col``.
+
+    ``pos_col`` is an integer position that should identify a row; rows that
+    tie on it are taken in no fixed order.
     """
-    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
-    upto = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = parted.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto))
-    summary = local.groupBy("_part").agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.struct(*cols)))
-        .alias("_part_last"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("_carry", F.last("_part_last", ignorenulls=True).over(earlier))
-    out = local.join(F.broadcast(carried.select("_part", "_carry")), "_part", "left")
+    size = block_rows or BLOCK_ROWS
+    blocked = df.withColumn("_blk", F.floor(F.col(pos_col) / size).cast("long"))
+    in_block = Window.partitionBy("_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumn("_local", F.last(value_col, ignorenulls=True).over(in_block))
+    summary = blocked.groupBy("_blk").agg(
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(pos_col)))
+        .alias("_blk_last"))
+    # One row per block: a single task reads rows / block_rows summary rows.
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("_carry", F.last("_blk_last", ignorenulls=True).over(earlier))
+    out = local.join(carried.select("_blk", "_carry"), "_blk", "left")
     return out.withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry"))) \
-        .drop("_part", "_local", "_carry")
+        .drop("_blk", "_local", "_carry")
