@@ -6,7 +6,7 @@ find such chains, stitch them into one airing, take the re-measured metrics
 for the whole airing from the crosstab export (halves are never summed), and
 write the request lines that ask for those re-measurements.
 
-Plan shape: exact repeats are found with one window over the row's own
+Plan shape: exact repeats are found with one aggregate over the row's own
 fields, run over boundary rows only (rows ending 26:00:00 or starting
 02:00:00); chains are linked with windows partitioned by (league, market,
 channel, title) and ordered by date, so only boundary rows of one programme
@@ -44,9 +44,20 @@ def is_boundary() -> F.Column:
 
 
 def with_representative(airings: DataFrame) -> DataFrame:
-    """Mark exact repeats: ``rep_row_no`` is the smallest row_no of identical rows in a file."""
-    same = Window.partitionBy("file", *AIRING_FIELDS)
-    return airings.withColumn("rep_row_no", F.min("row_no").over(same))
+    """Mark exact repeats: ``rep_row_no`` is the smallest row_no of identical rows in a file.
+
+    The smallest row number per distinct row is an aggregate, combined map-side
+    before its shuffle, so copies of one row never gather in one task; it is
+    joined back with null-safe keys, and adaptive execution splits a join key
+    that holds many copies.
+    """
+    keys = ["file", *AIRING_FIELDS]
+    reps = airings.groupBy(*keys).agg(F.min("row_no").alias("rep_row_no")).alias("r")
+    same = None
+    for k in keys:
+        cond = F.col(f"a.{k}").eqNullSafe(F.col(f"r.{k}"))
+        same = cond if same is None else same & cond
+    return airings.alias("a").join(reps, same, "inner").select("a.*", "r.rep_row_no")
 
 
 def boundary_rows(airings: DataFrame) -> DataFrame:
