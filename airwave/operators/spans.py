@@ -43,30 +43,18 @@ def is_boundary() -> F.Column:
                       F.lit(False))
 
 
-def with_representative(airings: DataFrame) -> DataFrame:
-    """Mark exact repeats: ``rep_row_no`` is the smallest row_no of identical rows in a file.
-
-    The smallest row number per distinct row is an aggregate, combined map-side
-    before its shuffle, so copies of one row never gather in one task; it is
-    joined back with null-safe keys, and adaptive execution splits a join key
-    that holds many copies.
-    """
-    keys = ["file", *AIRING_FIELDS]
-    reps = airings.groupBy(*keys).agg(F.min("row_no").alias("rep_row_no")).alias("r")
-    same = None
-    for k in keys:
-        cond = F.col(f"a.{k}").eqNullSafe(F.col(f"r.{k}"))
-        same = cond if same is None else same & cond
-    return airings.alias("a").join(reps, same, "inner").select("a.*", "r.rep_row_no")
+def boundary_rows(airings: DataFrame) -> DataFrame:
+    """Season boundary rows: only these can be halves of a cut programme."""
+    return season_airings(airings).filter(is_boundary())
 
 
-def boundary_rows(airings: DataFrame) -> DataFrame:
-    """Season boundary rows, each with ``rep_row_no`` (see ``with_representative``).
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct row of a file, keeping the smallest ``row_no``.
 
-    Only boundary rows can be halves of a cut programme, so the repeat test,
-    whose window is keyed by every field of the row, runs over them alone.
+    An aggregate, combined map-side before its shuffle, so copies of one row
+    never gather in one task.
     """
-    return with_representative(season_airings(airings).filter(is_boundary()))
+    return rows.groupBy("file", *AIRING_FIELDS).agg(F.min("row_no").alias("row_no"))
 
 
 def link_chains(boundary: DataFrame) -> DataFrame:
@@ -76,7 +64,7 @@ def link_chains(boundary: DataFrame) -> DataFrame:
     ``chain_row_no`` (first row of the chain), ``chain_pos`` (from 1),
     ``chain_len``, ``first_date``, ``last_end`` and ``total_dur_s``.
     """
-    boundary = boundary.filter(F.col("row_no") == F.col("rep_row_no"))
+    boundary = distinct_rows(boundary)
     boundary = boundary.withColumn("start_s", clock_to_seconds("start"))
     order = Window.partitionBy(*CHAIN_KEYS).orderBy("date", "start_s", "file", "row_no")
     linked = ((F.col("start") == DAY_START_TEXT)
@@ -118,9 +106,18 @@ def paired_rows(boundary: DataFrame) -> DataFrame:
 
 
 def absorbed_rows(boundary: DataFrame, members: DataFrame) -> DataFrame:
-    """``(file, row_no)`` of chain members and of their exact repeats."""
-    keys = members.select("file", F.col("row_no").alias("rep_row_no"))
-    return boundary.join(keys, ["file", "rep_row_no"], "left_semi").select("file", "row_no")
+    """``(file, row_no)`` of chain members and of their exact repeats.
+
+    A semi-join of the boundary rows against the chain members, a small set,
+    on every field with nulls matching nulls.
+    """
+    keys = ["file", *AIRING_FIELDS]
+    same = None
+    for k in keys:
+        cond = F.col(f"b.{k}").eqNullSafe(F.col(f"m.{k}"))
+        same = cond if same is None else same & cond
+    return boundary.alias("b").join(members.select(*keys).alias("m"), same, "left_semi") \
+        .select("file", "row_no")
 
 
 def unpaired_airings(airings: DataFrame) -> DataFrame:
