@@ -112,20 +112,29 @@ def layout_rows(grid: DataFrame, layout: Layout) -> DataFrame:
     No step groups a whole file into one task.  Data rows are windowed in
     blocks of ``FILL_BLOCK_ROWS`` consecutive row numbers of one file; the
     market carried into a block from the file's earlier blocks, and the
-    file's metric names, come from a one-row-per-block table joined back on
-    ``(file, block)``, so the data rows are shuffled once.
+    file's metric names, come from a one-row-per-block aggregate of the sheet
+    joined back on ``(file, block)``, so the data rows are shuffled once and
+    the sheet is read twice.
     """
-    sheet = grid.filter(F.col("sheet") == layout.sheet)
-    data = sheet.filter(F.col("row_no") > layout.header_row).withColumn(
+    sheet = grid.filter(F.col("sheet") == layout.sheet).withColumn(
         "_block", F.floor(F.col("row_no") / FILL_BLOCK_ROWS).cast("long"))
+    is_data = F.col("row_no") > layout.header_row
     in_block = Window.partitionBy("file", "_block").orderBy("row_no").rowsBetween(
         Window.unboundedPreceding, 0)
-    local = data.withColumn("_local", F.last(_cell(0), ignorenulls=True).over(in_block))
-    blocks = data.groupBy("file", "_block").agg(
-        F.max_by(_cell(0), F.when(_cell(0).isNotNull(), F.col("row_no"))).alias("_block_last"))
+    local = sheet.filter(is_data).withColumn(
+        "_local", F.last(_cell(0), ignorenulls=True).over(in_block))
+    # One aggregate over the sheet gives each block its last market and the header rows it holds.
+    blocks = sheet.groupBy("file", "_block").agg(
+        F.max_by(F.when(is_data, _cell(0)), F.when(is_data & _cell(0).isNotNull(), F.col("row_no")))
+        .alias("_block_last"),
+        F.max(F.when(F.col("row_no") == layout.target_row, target_marks(F.col("cells")))).alias("_marks"),
+        F.max(F.when(F.col("row_no") == layout.header_row, F.col("cells"))).alias("_header"))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_carry", F.last("_block_last", ignorenulls=True).over(earlier)) \
-        .join(metric_headers(sheet, layout), "file", "left")
+    whole_file = Window.partitionBy("file")
+    blocks = (blocks
+              .withColumn("_carry", F.last("_block_last", ignorenulls=True).over(earlier))
+              .withColumn("names", metric_names(F.max("_marks").over(whole_file),
+                                                F.max("_header").over(whole_file), layout.first_metric)))
     keys = F.col("l.file").eqNullSafe(F.col("b.file")) & (F.col("l._block") == F.col("b._block"))
     data = local.alias("l").join(blocks.alias("b"), keys, "left").select(
         "l.*", F.coalesce(F.col("b.names"), F.array().cast(NAMES_TYPE)).alias("names"),
