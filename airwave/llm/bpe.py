@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import pyarrow as pa
 import regex
@@ -29,14 +28,17 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-MAX_KEPT = 300_000
+MAX_KEPT = 800_000
 # Longer pre-tokens are rarely met again and would fill the memory of a worker.
 MAX_KEPT_CHARS = 64
 LEAF_BITS = 8
+LEAF_MASK = (1 << LEAF_BITS) - 1
+# Texts are encoded together up to this many characters, so that their new pre-tokens share a queue.
+CHARS_TOGETHER = 500_000
 
 
 class RankQueue:
-    """Positions waiting by rank; ``pop`` gives the lowest rank's leftmost position."""
+    """Positions waiting in one bucket per rank; ``pop`` empties the bucket of the lowest."""
 
     def __init__(self) -> None:
         self.used = 0
@@ -45,26 +47,23 @@ class RankQueue:
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        if bucket is not None:
+            bucket.append(position)
             return
         self.buckets[rank] = [position]
         leaf = rank >> LEAF_BITS
         self.used |= 1 << leaf
-        self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
+        self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & LEAF_MASK)
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
         leaf = (self.used & -self.used).bit_length() - 1
         bits = self.leaves[leaf]
         low = bits & -bits
         rank = leaf << LEAF_BITS | low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.leaves[leaf] = bits ^ low
-            if bits == low:
-                self.used ^= 1 << leaf
-        return rank, position
+        self.leaves[leaf] = bits ^ low
+        if bits == low:
+            self.used ^= 1 << leaf
+        return rank, self.buckets.pop(rank)
 
 
 class Codec:
@@ -74,72 +73,101 @@ class Codec:
         pairs = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         self.kept: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        size = len(piece)
-        # A token is known by its start; ``after`` holds where it ends, ``before`` the previous start.
-        after = list(range(1, size + 1))
-        before = list(range(-1, size - 1))
-        waiting = [-1] * size   # rank of the pair that starts here, -1 if none
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of pre-tokens.  They share one queue but never a merge."""
+        text = b"".join(pieces)
+        size = len(text)
+        rank_of = self.ranks.get
+        # Tokens are known by their start: ``after`` is the next start, ``before`` the previous.
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        first = bytearray(size + 1)          # marks the start of each pre-token, and the end
+        start = 0
+        for piece in pieces:
+            first[start] = 1
+            start += len(piece)
+        first[size] = 1
+        waiting = [-1] * size                # rank of the pair that starts here, -1 if none
         queue = RankQueue()
+        push = queue.push
         for i in range(size - 1):
-            rank = ranks.get(piece[i:i + 2])
-            if rank is not None:
+            if not first[i + 1] and (rank := rank_of(text[i:i + 2])) is not None:
                 waiting[i] = rank
-                queue.push(rank, i)
+                push(rank, i)
         while queue.used:
-            rank, left = queue.pop()
-            if waiting[left] != rank:
-                continue
-            right = after[left]
-            end = after[left] = after[right]
-            waiting[right] = -1
-            if end < size:
-                before[end] = left
-            for start in (before[left], left):
-                if start < 0:
-                    continue
-                middle = after[start]
-                joined = ranks.get(piece[start:after[middle]]) if middle < size else None
-                if joined is None:
-                    waiting[start] = -1
-                elif waiting[start] != joined or start == left:
-                    waiting[start] = joined
-                    queue.push(joined, start)
-        ids, start = [], 0
-        while start < size:
-            ids.append(ranks[piece[start:after[start]]])
-            start = after[start]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        pieces, kept = self.split(text), self.kept
-        found = list(map(kept.get, pieces))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = pieces[i]
-                    ids = kept.get(piece)
-                    if ids is None:
-                        ids = b"".join(x.to_bytes(4, "little") for x in self.merge(piece.encode()))
-                        if len(piece) <= MAX_KEPT_CHARS:
-                            if len(kept) >= MAX_KEPT:
-                                kept.clear()
-                            kept[piece] = ids
-                    found[i] = ids
-        return b"".join(found)
+            rank, bucket = queue.pop()
+            bucket.sort()                    # the leftmost of equal pairs goes first
+            for turn, left in enumerate(bucket):
+                if waiting[left] != rank:
+                    continue                 # stale: a neighbour was merged meanwhile
+                right = after[left]
+                end = after[left] = after[right]
+                waiting[right] = waiting[left] = -1
+                lower = False
+                if not first[end]:
+                    before[end] = left
+                    if (joined := rank_of(text[left:after[end]])) is not None:
+                        waiting[left] = joined
+                        push(joined, left)
+                        lower = joined < rank
+                if not first[left]:
+                    start = before[left]
+                    joined = rank_of(text[start:end])
+                    if joined is None:
+                        waiting[start] = -1
+                    else:
+                        waiting[start] = joined
+                        push(joined, start)
+                        lower = lower or joined < rank
+                if lower:                    # a lower rank has come up and goes before the rest
+                    for position in bucket[turn + 1:]:
+                        push(rank, position)
+                    break
+        packed, out, start = self.packed, [], 0
+        for piece in pieces:
+            stop, ids = start + len(piece), []
+            while start < stop:
+                ids.append(packed[text[start:after[start]]])
+                start = after[start]
+            out.append(b"".join(ids))
+        return out
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        kept = self.kept
+        if len(kept) > MAX_KEPT:
+            kept.clear()
+        pieces = [self.split(text) for text in texts]
+        new = list({piece for some in pieces for piece in some if piece not in kept})
+        kept.update(zip(new, self.merge([piece.encode() for piece in new])))
+        out = [b"".join(map(kept.__getitem__, some)) for some in pieces]
+        for piece in new:
+            if len(piece) > MAX_KEPT_CHARS:
+                del kept[piece]
+        return out
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+def _encoded(codec: Codec, texts: pa.Array):
+    together, chars = [], 0
+    for text in texts:
+        together.append(text.as_py() or "")
+        chars += len(together[-1])
+        if chars > CHARS_TOGETHER:
+            yield from codec.encode(together)
+            together, chars = [], 0
+    yield from codec.encode(together)
+
+
+def _decoded(codec: Codec, ids: pa.Array):
+    return (codec.decode(packed.as_py() or b"") for packed in ids)
+
+
 @lru_cache(maxsize=2)
 def _codec(rank_lines: bytes, pattern: str) -> Codec:
     return Codec(rank_lines, pattern)
@@ -154,8 +182,7 @@ def _mapped(df: DataFrame, source: str, target: str, rank_file: str, pattern: st
     def batches(frames):
         codec = _codec(shared.value, pattern)
         for batch in frames:
-            values = batch.column(source)
-            made = pa.array((convert(codec, v.as_py()) for v in values), pa.binary())
+            made = pa.array(convert(codec, batch.column(source)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
 
     return kept.mapInArrow(batches, T.StructType([*kept.schema.fields,
@@ -169,15 +196,13 @@ def encode(df: DataFrame, rank_file: str, text_col: str = "text",
     ``rank_file`` lists a vocabulary's tokens (base64) with their ranks; the driver reads
     it and ships it to the executors.
     """
-    return _mapped(df, text_col, "ids", rank_file, pattern,
-                   lambda codec, text: codec.encode(text or ""))
+    return _mapped(df, text_col, "ids", rank_file, pattern, _encoded)
 
 
 def decode(df: DataFrame, rank_file: str, ids_col: str = "ids",
            pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``decoded``: the bytes that packed token ids stand for."""
-    return _mapped(df, ids_col, "decoded", rank_file, pattern,
-                   lambda codec, ids: codec.decode(ids or b""))
+    return _mapped(df, ids_col, "decoded", rank_file, pattern, _decoded)
 
 
 def token_count(ids_col: str = "ids"):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwave.llm import bpe, chat, decontaminate, licenses
+from airwave.llm import bpe, chat, decontaminate, licenses, quality, toxicity
+from airwave.llm.labelled import held_out
 
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -90,3 +91,22 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("doc_id", bpe.token_count().alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; those of the held-out fold were never trained on."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    trees = quality.train(docs, _table(spark, folder, "labels"))
+    return _judged(quality.score(docs, trees), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; those of the held-out fold were never trained on."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    network = toxicity.train(docs, _table(spark, folder, "labels"))
+    return _judged(toxicity.score(docs, network), 0.5)
+
+
+def _judged(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
