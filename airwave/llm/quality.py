@@ -117,7 +117,7 @@ def train(documents: DataFrame, labels: DataFrame, label_col: str = "quality",
                 ["statistics", "label"])
 
     found = sample.mapInArrow(batches, "statistics array<double>, label int").toPandas()
-    rows = np.array(found["statistics"].tolist(), float).reshape(len(found), -1)
+    rows = np.array(found["statistics"].tolist(), float).reshape(len(found), len(statistics("")))
     return fit(rows, found["label"].to_numpy(float))
 
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwave.llm import bpe, chat, decontaminate, licenses, quality, toxicity
+from airwave.llm import (
+    bpe, chat, decontaminate, licenses, near_duplicates, neighbours, quality,
+    repeated_lines, toxicity)
 from airwave.llm.labelled import held_out
 
 
@@ -110,3 +112,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _judged(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all vectors."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and its number of links."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without later copies of repeated line runs, with line counts."""
+    return repeated_lines.delete_repeated_lines(
+        _table(spark, folder, "documents").select("doc_id", "text"))
