@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airwave.llm import (
     bpe, chat, decontaminate, licenses, near_duplicates, neighbours, quality,
-    repeated_lines, toxicity)
+    repeated_bytes, repeated_lines, toxicity)
 from airwave.llm.labelled import held_out
 
 
@@ -128,3 +128,10 @@ def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without later copies of repeated line runs, with line counts."""
     return repeated_lines.delete_repeated_lines(
         _table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur again anywhere."""
+    found = repeated_bytes.without_repeated_bytes(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
