@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-MAX_KEPT = 800_000
+MAX_KEPT = 600_000
 # Longer pre-tokens are rarely met again and would fill the memory of a worker.
 MAX_KEPT_CHARS = 64
 LEAF_BITS = 8
