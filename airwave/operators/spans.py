@@ -24,6 +24,7 @@ from airwave.functions.clock import (DAY, at_seconds, clock_to_seconds, is_hms,
                                      seconds_to_clock)
 from airwave.functions.requests import request_line, span_key
 from airwave.functions.text import has_season
+from airwave.session import materialize
 
 DAY_END_TEXT = "26:00:00"
 DAY_START_TEXT = "02:00:00"
@@ -57,6 +58,41 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file", *AIRING_FIELDS).agg(F.min("row_no").alias("row_no"))
 
 
+def _matched(ends: DataFrame, group: list[str], flag: str) -> DataFrame:
+    """Number the two sides of each group in order; a number that both sides have is a match."""
+    order = Window.partitionBy(*group, "side").orderBy("start_s", "file", "row_no")
+    both = Window.partitionBy(*group)
+    ends = ends.withColumn("nth", F.row_number().over(order))
+    fewer = F.least(F.count_if(F.col("side") == "first").over(both),
+                    F.count_if(F.col("side") == "second").over(both))
+    ends = ends.withColumn(flag, F.col("nth") <= fewer)
+    pair = Window.partitionBy(*group, "nth")
+    partner = F.max(F.when(F.col("side") == "first", F.struct("file", "row_no"))).over(pair)
+    return ends.withColumn("previous", F.coalesce(F.col("previous"), F.when(F.col(flag), partner))) \
+        .drop("nth")
+
+
+def link_halves(rows: DataFrame) -> DataFrame:
+    """``(file, row_no)`` of each second half and of the first half ``previous`` to it.
+
+    Within league, market, channel, title and night, halves are matched one to
+    one: those with equal descriptions first, then what is left, both in order of
+    start, file and row number.
+    """
+    sides = F.filter(F.array(
+        F.struct(F.lit("first").alias("side"), F.col("date").alias("night"),
+                 (F.col("end") == DAY_END_TEXT).alias("cut")),
+        F.struct(F.lit("second").alias("side"), F.date_sub("date", 1).alias("night"),
+                 (F.col("start") == DAY_START_TEXT).alias("cut"))), lambda s: s["cut"])
+    ends = rows.select(*CHAIN_KEYS, "description", "start_s", "file", "row_no", F.inline(sides)) \
+        .withColumn("previous", F.lit(None).cast("struct<file:string,row_no:int>"))
+    night = [*CHAIN_KEYS, "night"]
+    ends = _matched(ends, [*night, "description"], "same_text")
+    ends = _matched(ends, [*night, "same_text"], "same_night")
+    return ends.filter((F.col("side") == "second") & F.col("previous").isNotNull()) \
+        .select("file", "row_no", "previous")
+
+
 def link_chains(boundary: DataFrame) -> DataFrame:
     """Chain boundary rows; one row per distinct boundary row.
 
@@ -64,22 +100,22 @@ def link_chains(boundary: DataFrame) -> DataFrame:
     ``chain_row_no`` (first row of the chain), ``chain_pos`` (from 1),
     ``chain_len``, ``first_date``, ``last_end`` and ``total_dur_s``.
     """
-    boundary = distinct_rows(boundary)
-    boundary = boundary.withColumn("start_s", clock_to_seconds("start"))
-    order = Window.partitionBy(*CHAIN_KEYS).orderBy("date", "start_s", "file", "row_no")
-    linked = ((F.col("start") == DAY_START_TEXT)
-              & (F.lag("end").over(order) == DAY_END_TEXT)
-              & (F.lag("date").over(order) == F.date_sub(F.col("date"), 1)))
-    boundary = boundary.withColumn(
-        "island", F.sum(F.when(F.coalesce(linked, F.lit(False)), 0).otherwise(1)).over(
-            order.rowsBetween(Window.unboundedPreceding, 0)))
-    chain = Window.partitionBy(*CHAIN_KEYS, "island").orderBy("date", "start_s", "file", "row_no")
+    boundary = materialize(distinct_rows(boundary).withColumn("start_s", clock_to_seconds("start")))
+    links = materialize(link_halves(boundary))
+    heads = links.withColumnRenamed("previous", "head")
+    step = links.select(F.struct("file", "row_no").alias("head"), F.col("previous").alias("earlier"))
+    # A programme that fills a whole broadcast day is a second and a first half at once.
+    while not heads.join(step, "head", "left_semi").isEmpty():
+        heads = materialize(heads.join(step, "head", "left").select(
+            "file", "row_no", F.coalesce("earlier", "head").alias("head")))
+    boundary = boundary.join(heads, ["file", "row_no"], "left") \
+        .withColumn("chain_file", F.coalesce(F.col("head.file"), F.col("file"))) \
+        .withColumn("chain_row_no", F.coalesce(F.col("head.row_no"), F.col("row_no"))).drop("head")
+    chain = Window.partitionBy("chain_file", "chain_row_no").orderBy("date")
     whole = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (boundary
             .withColumn("chain_pos", F.row_number().over(chain))
             .withColumn("chain_len", F.count(F.lit(1)).over(whole))
-            .withColumn("chain_file", F.first("file").over(whole))
-            .withColumn("chain_row_no", F.first("row_no").over(whole))
             .withColumn("first_date", F.first("date").over(whole))
             .withColumn("last_end", F.last("end").over(whole))
             .withColumn("total_dur_s", F.sum(clock_to_seconds("dur")).over(whole)))

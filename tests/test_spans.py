@@ -83,3 +83,45 @@ def test_lead_in_day_keeps_boundary_rows(spark):
     kept = {r.row_no for r in spans.drop_lead_in_day(airings).collect()}
     # the earliest non-boundary date is 2024-10-24: its plain row goes, boundary rows stay
     assert kept == {3, 4}
+
+
+def cut(description, date, start, end, market="GUANGDONG(all)"):
+    return airing_cells(market, TITLE, description, CH, date, start, "01:00:00", end)
+
+
+def pairs(found):
+    """Row numbers of each chain of two or more, in order."""
+    chains = {}
+    for r in sorted((r for r in found if r.paired), key=lambda r: r.chain_pos):
+        chains.setdefault((r.chain_file, r.chain_row_no), []).append(r.row_no)
+    return sorted(chains.values())
+
+
+def test_two_programmes_cut_in_one_night_pair_by_description(spark):
+    airings = exports.clean_programme_export(programme_grid(spark, "GER_w1.xlsx", [
+        cut("甲队VS乙队", "2024-10-23", "25:00:00", "26:00:00"),
+        cut("丙队VS丁队", "2024-10-23", "25:30:00", "26:00:00"),
+        cut("丙队VS丁队", "2024-10-24", "02:00:00", "03:00:00"),
+        cut("甲队VS乙队", "2024-10-24", "02:00:00", "04:00:00"),
+        cut("另一场", "2024-10-24", "25:00:00", "26:00:00"),
+        cut(None, "2024-10-25", "02:00:00", "03:00:00")]))
+    assert pairs(spans.find_day_spans(airings).collect()) == [[3, 6], [4, 5], [7, 8]]
+    assert spans.unpaired_airings(airings).count() == 0
+
+
+def test_overlapping_files_leave_no_half_with_a_free_partner(spark):
+    rows = [cut("甲队VS乙队", "2024-10-23", "25:00:00", "26:00:00"),
+            cut("甲队VS乙队", "2024-10-24", "02:00:00", "03:00:00")]
+    grid = programme_grid(spark, "GER_w1.xlsx", rows).unionByName(
+        programme_grid(spark, "GER_w2.xlsx", rows))
+    found = spans.find_day_spans(exports.clean_programme_export(grid)).collect()
+    assert [r.paired for r in found] == [True] * 4 and pairs(found) == [[3, 4], [3, 4]]
+
+
+def test_programme_that_fills_a_whole_day_joins_both_nights(spark):
+    airings = exports.clean_programme_export(programme_grid(spark, "GER_w1.xlsx", [
+        cut("甲队VS乙队", "2024-10-23", "25:00:00", "26:00:00"),
+        cut("甲队VS乙队", "2024-10-24", "02:00:00", "26:00:00"),
+        cut("甲队VS乙队", "2024-10-25", "02:00:00", "26:00:00"),
+        cut("甲队VS乙队", "2024-10-26", "02:00:00", "03:00:00")]))
+    assert pairs(spans.find_day_spans(airings).collect()) == [[3, 4, 5, 6]]
