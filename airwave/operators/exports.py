@@ -135,7 +135,7 @@ def layout_rows(grid: DataFrame, layout: Layout) -> DataFrame:
               .withColumn("_carry", F.last("_block_last", ignorenulls=True).over(earlier))
               .withColumn("names", metric_names(F.max("_marks").over(whole_file),
                                                 F.max("_header").over(whole_file), layout.first_metric)))
-    keys = F.col("l.file").eqNullSafe(F.col("b.file")) & (F.col("l._block") == F.col("b._block"))
+    keys = (F.col("l.file") == F.col("b.file")) & (F.col("l._block") == F.col("b._block"))
     data = local.alias("l").join(blocks.alias("b"), keys, "left").select(
         "l.*", F.coalesce(F.col("b.names"), F.array().cast(NAMES_TYPE)).alias("names"),
         F.coalesce(F.col("l._local"), F.col("b._carry")).alias("raw_market"),

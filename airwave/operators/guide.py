@@ -69,7 +69,8 @@ def build_guide_slots(pages: DataFrame, manual: DataFrame, rules: DataFrame, as_
     entries = _dated_entries(pages)
     listed = entries.filter(~F.coalesce(F.col("title").contains(NO_SCHEDULE), F.lit(False))) \
         .select("date", "time", "title")
-    gaps = guide_gap_dates(pages, manual)
+    # Another channel's placeholder says nothing about this channel's day.
+    gaps = guide_gap_dates(pages.filter(F.col("url").contains(FOOTBALL_GUIDE)), manual)
     rows = listed.unionByName(select_backfill(gaps, manual))
     rows = rows.withColumn("title", trim_all(F.col("title"))) \
         .withColumn("start_ts", at_seconds(F.col("date"), hm_to_seconds(trim_all(F.col("time")))))

@@ -126,14 +126,21 @@ def format_report(report: DataFrame, metric_names: list[tuple[str, str]]) -> Dat
     """Delivery layout: fixed columns, clock texts, day fractions, '*' for every null.
 
     ``metric_names`` lists the (target, name) pairs to lay out as columns named
-    ``"<target> <name>"``.
+    ``"<target> <name>"``.  A metric without a target or name is not laid out; of
+    repeated ones the first counts.
     """
     def show(c):
         return F.coalesce(c.cast("string"), F.lit("*"))
 
-    lookup = F.map_from_entries(F.transform(F.col("metrics"), lambda m: F.struct(
-        F.concat(m["target"], F.lit(" "), m["name"]), m["value"])))
-    metric_cols = [show(F.try_element_at(lookup, F.lit(f"{t} {n}"))).alias(f"{t} {n}")
+    report = report.withColumn("_labels", F.transform(
+        F.col("metrics"), lambda m: F.concat(m["target"], F.lit(" "), m["name"])))
+    firsts = F.filter(
+        F.transform(F.col("metrics"), lambda m, i: F.struct(
+            F.get("_labels", i).alias("label"), m["value"].alias("value"), i.alias("at"))),
+        lambda m: F.array_position("_labels", m["label"]) == m["at"] + 1)
+    report = report.withColumn("_values", F.map_from_entries(
+        F.transform(firsts, lambda m: F.struct(m["label"], m["value"]))))
+    metric_cols = [show(F.try_element_at("_values", F.lit(f"{t} {n}"))).alias(f"{t} {n}")
                    for t, n in metric_names]
     return report.select(
         "file", "row_no",

@@ -439,6 +439,6 @@ def guide_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Ingest the stored guide fetches as a stream; return distinct entries of closed days."""
     from airwave.streaming import guide_ingest
     run = run_folder(spark, "guide-stream")
-    stream = guide_ingest.page_stream(spark, path, file_pattern="web_pages.parquet")
+    stream = guide_ingest.page_stream(spark, f"{path}/web_pages.parquet")
     guide_ingest.run_guide_ingest(stream, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
     return guide_ingest.closed_entries(spark, os.path.join(run, "out"))

@@ -30,13 +30,16 @@ from airwave.sources.pages import extract, url_day
 ENTRY_COLUMNS = ["date", "time", "title"]
 
 
-def page_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                files_per_batch: int | None = None) -> DataFrame:
-    """``web_pages`` rows read as a stream from the Parquet files of a folder matching a pattern."""
-    reader = spark.readStream.schema(WEB_PAGES).option("pathGlobFilter", file_pattern)
+def page_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """``web_pages`` rows read as a stream from one Parquet file or from a folder of them."""
+    folder, name = os.path.split(path.rstrip("/"))
+    stored = spark.read.schema(WEB_PAGES).parquet(path).inputFiles()
+    # A stream reads folders only, so a single file is picked out of its own.
+    alone = len(stored) == 1 and os.path.basename(stored[0]) == name
+    reader = spark.readStream.schema(WEB_PAGES).option("pathGlobFilter", name if alone else "*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(folder if alone else path)
 
 
 def batch_entries(pages: DataFrame) -> DataFrame:

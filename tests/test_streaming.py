@@ -31,7 +31,7 @@ def fetch(pid, day, at, entries):
 
 
 def run(spark, src, out, ck):
-    stream = guide_ingest.page_stream(spark, src, file_pattern="*.parquet", files_per_batch=1)
+    stream = guide_ingest.page_stream(spark, src, files_per_batch=1)
     guide_ingest.run_guide_ingest(stream, out, ck)
     return {(str(r.date), r.time, r.title) for r in guide_ingest.closed_entries(spark, out).collect()}
 
@@ -83,3 +83,14 @@ def test_day_audience_counts_after_midnight_for_the_day_before(spark, tmp_path):
     day_audience.run_day_audience(day_audience.airing_stream(spark, src, files_per_batch=1), out, ck)
     got = {(str(r.bdate), r.nn, r.cul_tvr) for r in day_audience.stored_day_audience(spark, out).collect()}
     assert got == {("2024-10-26", 2, Decimal("1.5")), ("2024-10-27", 1, Decimal("2"))}
+
+
+def test_pages_stored_as_one_file_or_as_a_folder_give_the_same_entries(spark, tmp_path):
+    rows = [fetch(i, f"2024101{i}", dt.datetime(2024, 10, 10 + i, 9), [("09:00", f"英超?第{i}轮?甲队-乙队")])
+            for i in range(1, 4)]
+    folder = str(tmp_path / "web_pages.parquet")
+    land(spark, folder, rows)
+    single = next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
+    found = [run(spark, src, str(tmp_path / f"out{i}"), str(tmp_path / f"ck{i}"))
+             for i, src in enumerate((folder, single))]
+    assert found[0] == found[1] and len(found[0]) == 2
