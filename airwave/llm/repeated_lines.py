@@ -44,10 +44,13 @@ def _keys(id_col: str, text_col: str) -> list[Column]:
 def repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_words: int = MIN_WORDS) -> DataFrame:
     """``doc``, ``text_key``, ``line`` (from 0) and ``length`` of each block to delete."""
-    lines = documents.filter(F.col(text_col).isNotNull()).select(
-        *_keys(id_col, text_col), F.posexplode_outer(F.split(text_col, "\n")).alias("line", "own"))
-    level = lines.select(*POSITION, *_named(F.col("own")),
-                         F.size(F.array_remove(F.split(F.trim("own"), r"\s+"), "")).alias("words"),
+    # The keys are made before the lines are split out, so a text is hashed once and not per line.
+    keyed = documents.filter(F.col(text_col).isNotNull()).select(
+        *_keys(id_col, text_col), F.split(text_col, "\n").alias("lines"))
+    lines = keyed.select("doc", "text_key", F.posexplode_outer("lines").alias("line", "own"))
+    # Words are counted up to the number that decides; a line may begin with white space.
+    words = F.size(F.array_remove(F.split(F.trim("own"), r"\s+", min_words + 1), ""))
+    level = lines.select(*POSITION, *_named(F.col("own")), words.alias("words"),
                          F.lit(True).alias("open"))
     length, found = 1, []
     while True:
