@@ -110,7 +110,8 @@ def _places(notice: Notice, frequency: dict[str, int]) -> Column:
 def license_places(documents: DataFrame, text_col: str = "text",
                    notices: tuple[Notice, ...] = FAMILIES + NOTICES) -> DataFrame:
     """Add ``n_words`` and ``places``: ``array<struct<label, start, score>>``, by notice and start."""
-    words = documents.withColumn("words", words_of(F.col(text_col)))
+    # Letters beyond A-Z are lowered too: no notice holds one, and ``lower`` is far faster.
+    words = documents.withColumn("words", words_of(F.lower(text_col), lowered=True))
     vocabulary = sorted({w for n in notices for w in n.phrase.split()})
     frequency = document_frequencies(words, vocabulary)
     rare = sorted({w for n in notices for w, _ in _rarest(n.phrase.split(), frequency)})

@@ -19,9 +19,10 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text in order; a null text has none."""
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+def words_of(text: Column, lowered: bool = False) -> Column:
+    """The words of a text in order; a null text has none.  ``lowered``: it has no capitals left."""
+    whole = F.coalesce(text, F.lit(""))
+    return F.array_remove(F.split(whole if lowered else ascii_lower(whole), SEPARATORS), "")
 
 
 def joined_to_small(df: DataFrame, small: DataFrame, on: str, how: str, max_rows: int) -> DataFrame:
