@@ -1,16 +1,19 @@
 """Remove byte strings of a given length that occur more than once in a corpus.
 
-All suffixes of all texts are sorted by a distributed merge sort that never
-compares a known common prefix again.  Each task cuts its texts into runs of about
-``RUN_BYTES`` suffixes, sorts them, and front-codes them: a suffix is stored as
-the length it shares with the one before and the bytes that follow.  Runs are
-exchanged by range and each range is merged by a loser tree, in which a string
-carries the length it shares with the last one put out.  Strings with different
-shared lengths are ordered by these alone; only equal lengths need a look at the
-bytes after them.  Two neighbours that share ``length`` bytes are a repetition.
-
-Suffixes are cut at ``length`` bytes, and equal ones of one run travel once with
-all their positions, so a passage that many texts share gathers one entry per run.
+Suffixes of all texts are sorted by a distributed merge sort that never compares a
+known common prefix again.  Each task sorts the suffixes of its texts into runs and
+front-codes them: a suffix is stored as the length it shares with the one before and
+the bytes that follow.  Runs are exchanged by range and each range is merged by a
+loser tree, in which a string carries the length it shares with the last one put out.
+Strings with different shared lengths are ordered by these alone; only equal lengths
+need a look at the bytes after them.
+
+Not every suffix has to travel.  Two equal strings hold equal seeds (shorter strings),
+and both select the same of them, the one with the smallest hash code.  So only suffixes
+that begin with such a seed are sorted, and only if the seed occurs more than once.
+Each carries the bytes before it, so neighbours that share a seed show every string
+around it that they have in common.  Equal ones of one run travel once with all their
+positions, so a passage that many texts share gathers one entry per run.
 
 Defined results: a null text is empty; texts shorter than ``length`` keep every
 byte; a repeated row repeats all its strings; an empty table gives an empty
@@ -27,12 +30,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airwave.session import materialize
-
 LENGTH = 200
-RUN_BYTES = 1 << 18
-# Texts whose suffixes set the bounds of the exchanged ranges; they only balance the work.
+# A task holds about so many bytes of suffixes in one run, and a range is meant for so many of texts.
+RUN_BYTES, RANGE_BYTES = 1 << 24, 1 << 23
+# Texts whose seeds set the bounds of the exchanged ranges; they only balance the work.
 SAMPLED_TEXTS = 400
+CHUNK = 1 << 16
+BASE = 0x9E3779B97F4A7C15
+CODED = {"part": pa.int32(), "shared": pa.binary(), "sizes": pa.binary(), "before": pa.binary(),
+         "rest": pa.binary(), "counts": pa.binary(), "places": pa.binary()}
+
+
+def _seed(length: int) -> int:
+    return max(1, length // 3)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[1], np.full(n - 1, base, np.uint64)]).astype(np.uint64))
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.ndarray:
+    """Least or greatest of each ``width`` neighbouring values, in linear time."""
+    blocks = np.concatenate([values, np.full(-len(values) % width, fill, np.uint64)]).reshape(-1, width)
+    ahead = pick.accumulate(blocks, 1).ravel()
+    back = pick.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    n = len(values) - width + 1
+    return pick(back[:n], ahead[width - 1:width - 1 + n])
+
+
+class Seeds:
+    """Select the seeds of a text: of each ``length`` bytes, the seed with the smallest code."""
+
+    def __init__(self, length: int) -> None:
+        self.length, self.seed = length, _seed(length)
+        self.up = _powers(BASE, CHUNK + length)
+        self.down = _powers(pow(BASE, -1, 1 << 64), CHUNK + length)
+
+    def of(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and codes."""
+        found = [self._piece(raw[i:i + CHUNK + self.length - 1], i)
+                 for i in range(0, len(raw) - self.length + 1, CHUNK)]
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at, first = np.unique(np.concatenate([f[0] for f in found]), return_index=True)
+        return at, np.concatenate([f[1] for f in found])[first].view(np.int64)
+
+    def _piece(self, raw: bytes, start: int) -> tuple[np.ndarray, np.ndarray]:
+        terms = (np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)) * self.up[:len(raw)]
+        total = np.concatenate([np.zeros(1, np.uint64), terms.cumsum(dtype=np.uint64)])
+        codes = (total[self.seed:] - total[:-self.seed]) * self.down[:len(raw) - self.seed + 1]
+        codes = (codes ^ codes >> np.uint64(32)) * np.uint64(BASE)
+        codes ^= codes >> np.uint64(29)
+        width = self.length - self.seed + 1
+        least = _sliding(np.minimum, codes, width, (1 << 64) - 1)
+        edge = np.zeros(width - 1, np.uint64)
+        reach = _sliding(np.maximum, np.concatenate([edge, least, edge]), width, 0)
+        at = np.flatnonzero(reach == codes)
+        return at + start, codes[at]
 
 
 def shared(a: bytes, b: bytes, known: int) -> int:
@@ -47,7 +101,7 @@ def shared(a: bytes, b: bytes, known: int) -> int:
 
 
 class LoserTree:
-    """Merge sorted runs of ``(string, length shared with the one before, positions)``."""
+    """Merge sorted runs of ``(string, length shared with the one before, places)``."""
 
     def __init__(self, runs: list) -> None:
         self.runs = [iter(run) for run in runs]
@@ -75,10 +129,10 @@ class LoserTree:
         return winner, loser
 
     def __iter__(self):
-        """Strings in order, each as the length it shares with the one before and its positions."""
+        """In order: the length a string shares with the one before, the string, and its places."""
         while self.now[self.top] is not None:
             run = self.top
-            yield self.known[run], self.now[run][2]
+            yield self.known[run], self.now[run][0], self.now[run][2]
             self.now[run] = next(self.runs[run], None)
             if self.now[run] is not None:
                 self.known[run] = self.now[run][1]
@@ -89,119 +143,139 @@ class LoserTree:
             self.top = run
 
 
-def sorted_run(pieces: list[tuple[int, int, bytes]], length: int):
-    """Distinct suffixes of some text pieces with their ``(row, start)`` positions, in order."""
-    found: dict[bytes, list] = {}
-    for row, start, raw in pieces:
-        for i in range(len(raw) - length + 1):
-            found.setdefault(raw[i:i + length], []).append((row, start + i))
-    return sorted(found.items())
-
-
-def _front_coded(run: list, bounds: list[bytes]):
-    """One row per range of a run: shared lengths, remaining bytes, and positions."""
+def _front_coded(run: list, bounds: list[bytes], seed: int):
+    """One row per range of a sorted run of ``((string, bytes before), places)``."""
     at = 0
     while at < len(run):
-        part = bisect_right(bounds, run[at][0])
-        before, lengths, rest, counts, rows, starts = b"", [], [], [], [], []
-        while at < len(run) and (part == len(bounds) or run[at][0] < bounds[part]):
-            suffix, positions = run[at]
-            known = shared(before, suffix, 0)
-            lengths.append(known)
-            rest.append(suffix[known:])
-            counts.append(len(positions))
-            rows += [row for row, _ in positions]
-            starts += [start for _, start in positions]
-            before, at = suffix, at + 1
-        yield {"part": part, "shared": np.array(lengths, "<i4").tobytes(), "rest": b"".join(rest),
-               "counts": np.array(counts, "<i4").tobytes(), "rows": np.array(rows, "<i8").tobytes(),
-               "starts": np.array(starts, "<i8").tobytes()}
-
-
-def _decoded(coded, length: int):
-    rows, starts = np.frombuffer(coded.rows, "<i8"), np.frombuffer(coded.starts, "<i8")
-    suffix, at, first = b"", 0, 0
-    for known, count in zip(np.frombuffer(coded.shared, "<i4").tolist(),
-                            np.frombuffer(coded.counts, "<i4").tolist()):
-        suffix = suffix[:known] + coded.rest[at:at + length - known]
-        at += length - known
-        yield suffix, known, (rows[first:first + count], starts[first:first + count])
+        part = bisect_right(bounds, run[at][0][0][:seed])
+        last, lengths, sizes, before, rest, counts, places = b"", [], [], [], [], [], []
+        while at < len(run) and (part == len(bounds) or run[at][0][0][:seed] < bounds[part]):
+            (string, left), own = run[at]
+            lengths.append(shared(last, string, 0))
+            sizes.append(len(string))
+            before.append(left)
+            rest.append(string[lengths[-1]:])
+            counts.append(len(own))
+            places += own
+            last, at = string, at + 1
+        yield [part, *[np.array(x, "<i4").tobytes() for x in (lengths, sizes, before)],
+               b"".join(rest), np.array(counts, "<i4").tobytes(), np.array(places, "<i8").tobytes()]
+
+
+def _decoded(coded):
+    places = np.frombuffer(coded.places, "<i8").reshape(-1, 3)
+    string, at, first = b"", 0, 0
+    for known, size, left, count in zip(*[np.frombuffer(x, "<i4").tolist() for x in (
+            coded.shared, coded.sizes, coded.before, coded.counts)]):
+        string = string[:known] + coded.rest[at:at + size - known]
+        at += size - known
+        yield string, known, (left, places[first:first + count])
         first += count
 
 
-def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
-    """``row`` and packed ``starts`` of every string of ``texts(row, raw)`` that occurs again."""
+def _repeated(group: dict, length: int):
+    """Places of each string of a group that share a seed, and the span around it that is repeated."""
+    items = []
+    for (string, left), places in group.items():
+        right = len(string) - left
+        items.append((string[right:][::-1] + string[:right], left, max(0, length - right)))
+    places = [np.concatenate(p) for p in group.values()]
+    low = [least if len(p) > 1 else length for (_, _, least), p in zip(items, places)]
+    high = [left if len(p) > 1 else -1 for (_, left, _), p in zip(items, places)]
+    if len(items) > 1:
+        for back in range(length - _seed(length) + 1):
+            met: dict[bytes, int] = {}
+            for i, (text, left, least) in enumerate(items):
+                if least <= back <= left:
+                    other = met.setdefault(text[left - back:left - back + length], i)
+                    if other != i:
+                        for j in (i, other):
+                            low[j], high[j] = min(low[j], back), max(high[j], back)
+    for own, nearest, farthest in zip(places, low, high):
+        if nearest <= farthest:
+            yield np.column_stack([own[:, :2], own[:, 2] - farthest, own[:, 2] - nearest + length])
+
+
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``id``, ``key`` and ``spans`` (begin, end, begin, ...) of the repeated bytes of ``texts``."""
+    seed = _seed(length)
     size = texts.agg(F.sum(F.octet_length("raw")).alias("bytes")).first().bytes or 0
-    runs = max(1, -(-size // RUN_BYTES))
-    sample = texts.filter(F.octet_length("raw") >= length).orderBy(F.xxhash64("row")) \
-        .select(F.substring("raw", 1, 1 << 16).alias("raw")).limit(SAMPLED_TEXTS).collect()
-    cuts = sorted(bytes(r.raw[i:i + length]) for r in sample for i in range(0, len(r.raw), 97))
-    bounds = sorted({cuts[len(cuts) * i // runs] for i in range(1, runs)}) if cuts else []
+    ranges = max(1, -(-size // RANGE_BYTES))
+    sample = texts.filter(F.octet_length("raw") >= length).orderBy("key") \
+        .select(F.substring("raw", 1, CHUNK).alias("raw")).limit(SAMPLED_TEXTS).collect()
+    seeds = Seeds(length)
+    cuts = sorted(bytes(r.raw[i:i + seed]) for r in sample for i in seeds.of(bytes(r.raw))[0].tolist())
+    bounds = sorted({cuts[len(cuts) * i // ranges] for i in range(1, ranges)}) if cuts else []
+
+    def select(frames):
+        own = Seeds(length)
+        for batch in frames:
+            found = [own.of(raw.as_py()) for raw in batch.column("raw")]
+            counts = [len(at) for at, _ in found]
+            if sum(counts):
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.array(np.repeat(batch.column(c).to_numpy(), counts)) for c in ("id", "key")],
+                     *[pa.array(np.concatenate(x).astype(kind)) for x, kind in zip(
+                         zip(*found), (np.int32, np.int64))]], ["id", "key", "at", "code"])
 
     def to_runs(frames):
-        pieces, held = [], 0
+        found, held = {}, 0
         for batch in frames:
-            for row, raw in zip(batch.column("row").to_pylist(), batch.column("raw")):
-                raw = raw.as_py()
-                for start in range(0, max(len(raw) - length + 1, 0), RUN_BYTES):
-                    pieces.append((row, start, raw[start:start + RUN_BYTES + length - 1]))
-                    held += len(pieces[-1][2])
-                    if held >= RUN_BYTES:
-                        yield from _batches(sorted_run(pieces, length))
-                        pieces, held = [], 0
-        yield from _batches(sorted_run(pieces, length))
-
-    def _batches(run):
-        for coded in _front_coded(run, bounds):
-            yield pa.RecordBatch.from_pylist([coded], schema)
-
-    schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in (
-        "shared", "rest", "counts", "rows", "starts")]])
+            for row, key, raw, starts in zip(*[batch.column(c) for c in ("id", "key", "raw", "starts")]):
+                row, key, raw = row.as_py(), key.as_py(), raw.as_py()
+                for at in starts.as_py():
+                    before = raw[max(at - length + seed, 0):at]
+                    string = raw[at:at + length] + before[::-1]
+                    found.setdefault((string, len(before)), []).append((row, key, at))
+                    held += len(string)
+                if held >= RUN_BYTES:
+                    yield from coded(found)
+                    found, held = {}, 0
+        yield from coded(found)
+
+    def coded(found):
+        for row in _front_coded(sorted(found.items()), bounds, seed):
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(
+                row, CODED.values())], list(CODED))
 
     def merge(block: pd.DataFrame) -> pd.DataFrame:
-        again, last, noted = [], None, False
-        for known, positions in LoserTree([_decoded(r, length) for r in block.itertuples()]):
-            equal = known >= length
-            if equal and not noted:
-                again.append(last)
-            noted = equal or len(positions[0]) > 1
-            if noted:
-                again.append(positions)
-            last = positions
-        if not again:
-            return pd.DataFrame({"row": [], "starts": []}).astype({"row": "int64"})
-        rows, starts = (np.concatenate(x) for x in zip(*again))
-        order = np.argsort(rows, kind="stable")
-        own, first = np.unique(rows[order], return_index=True)
-        return pd.DataFrame({"row": own, "starts": [
-            x.tobytes() for x in np.split(starts[order], first[1:])]})
-
-    dealt = texts.repartition(min(runs, 4096), "row")
-    return dealt.mapInArrow(to_runs, "part int, shared binary, rest binary, counts binary, "
-                                     "rows binary, starts binary") \
-        .groupBy("part").applyInPandas(merge, "row long, starts binary")
+        spans, group = [np.zeros((0, 4), np.int64)], {}
+        for known, string, (left, places) in LoserTree([_decoded(r) for r in block.itertuples()]):
+            if known < seed:
+                spans += _repeated(group, length)
+                group = {}
+            group.setdefault((string, left), []).append(places)
+        spans += _repeated(group, length)
+        return pd.DataFrame(np.concatenate(spans), columns=["id", "key", "begin", "stop"])
+
+    selected = texts.mapInArrow(select, "id long, key long, at int, code long")
+    again = selected.groupBy("code").count().filter("count > 1").select("code")
+    marked = selected.join(again, "code").groupBy("id", "key").agg(F.collect_set("at").alias("starts"))
+    return texts.join(marked, ["id", "key"]).select("id", "key", "raw", "starts") \
+        .mapInArrow(to_runs, "part int, shared binary, sizes binary, before binary, rest binary, "
+                             "counts binary, places binary") \
+        .groupBy("part").applyInPandas(merge, "id long, key long, begin long, stop long") \
+        .groupBy("id", "key").agg(F.flatten(F.collect_set(F.array("begin", "stop"))).alias("spans"))
 
 
 def without_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            length: int = LENGTH) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each document."""
-    texts = materialize(documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw")))
-    found = repeated_starts(texts.select("row", "raw"), length).groupBy("row").agg(
-        F.collect_list("starts").alias("starts"))
+    # A null id counts as -1 inside; the key, which covers the id too, tells them apart.
+    own = F.col(id_col).cast("long")
+    texts = documents.select(
+        own.alias("own"), F.coalesce(own, F.lit(-1)).alias("id"), F.xxhash64(own, text_col).alias("key"),
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
+    found = repeated_spans(texts.drop("own"), length)
 
     def cut(frames):
         for batch in frames:
-            out = {"id": batch.column("id").to_pylist(), "n_bytes": [], "n_removed": [],
+            out = {"id": batch.column("own").to_pylist(), "n_bytes": [], "n_removed": [],
                    "n_spans": [], "kept": []}
-            for raw, starts in zip(batch.column("raw"), batch.column("starts")):
+            for raw, spans in zip(batch.column("raw"), batch.column("spans")):
                 raw = np.frombuffer(raw.as_py(), np.uint8)
-                edge = np.zeros(len(raw) + 1, np.int64)
-                for packed in starts.as_py() or ():
-                    at = np.frombuffer(packed, "<i8")
-                    edge[at] += 1
-                    edge[at + length] -= 1
+                begin, stop = np.array(spans.as_py() or [], np.int64).reshape(-1, 2).T
+                edge = np.bincount(begin, minlength=len(raw) + 1) - np.bincount(stop, minlength=len(raw) + 1)
                 gone = edge.cumsum()[:-1] > 0
                 out["n_bytes"].append(len(raw))
                 out["n_removed"].append(int(gone.sum()))
@@ -211,6 +285,6 @@ def without_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_co
                 ("id", pa.int64()), *[(c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")],
                 ("kept", pa.binary())]))
 
-    return texts.join(found, "row", "left").mapInArrow(
+    return texts.join(found, ["id", "key"], "left").select("own", "raw", "spans").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary") \
         .withColumnRenamed("id", id_col)

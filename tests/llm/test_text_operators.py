@@ -128,7 +128,9 @@ def test_near_duplicates_match_brute_force(spark):
 def test_repeated_bytes_match_brute_force(spark):
     length, passage = 20, "é repeated passage of some length "
     rows = [(1, "one " + passage + "x"), (2, passage * 2), (3, None), (4, "short"), (5, "a" * 60),
-            (6, prose(8, 40)), (7, "own"), (7, "own")]
+            (6, prose(8, 40)), (7, "own"), (7, "own"), (8, prose(9, 60, 6)), (9, prose(10, 60, 6)),
+            (10, prose(8, 40)[5:90] + "!" + prose(8, 40)[91:]), (11, prose(11, 30_000, 10**6) + passage),
+            (None, passage[3:] + "end")]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
            repeated_bytes.without_repeated_bytes(docs(spark, rows), length=length).collect()}
     texts = {i: (t or "").encode() for i, t in rows}
