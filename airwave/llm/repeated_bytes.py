@@ -46,7 +46,9 @@ def _seed(length: int) -> int:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n - 1, base, np.uint64)]).astype(np.uint64))
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return factors.cumprod()
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.ndarray:

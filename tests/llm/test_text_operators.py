@@ -125,6 +125,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_equal_strings_select_equal_seeds():
+    seeds, passage = repeated_bytes.Seeds(60), prose(12, 30).encode()
+    raws = [prose(n, 50).encode() + passage + prose(n + 1, 50).encode() for n in (13, 15)]
+    for i in range(len(passage) - 59):
+        held = []
+        for raw in raws:
+            start = raw.index(passage) + i
+            at, codes = seeds.of(raw)
+            inside = (at >= start) & (at <= start + 60 - seeds.seed)
+            held.append(set(zip((at[inside] - start).tolist(), codes[inside].tolist())))
+        assert held[0] & held[1]
+    assert len(seeds.of(prose(14, 20_000, 10**6).encode())[0]) < 10_000
+
+
 def test_repeated_bytes_match_brute_force(spark):
     length, passage = 20, "é repeated passage of some length "
     rows = [(1, "one " + passage + "x"), (2, passage * 2), (3, None), (4, "short"), (5, "a" * 60),
