@@ -63,6 +63,28 @@ def unfilled_gaps(gaps: DataFrame) -> DataFrame:
     return gaps.filter(~F.col("has_manual")).select("date")
 
 
+def guide_coverage(pages: DataFrame, manual: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Whether each day's programme is ``listed``, typed in ``by hand``, ``missing`` or ``unknown``.
+
+    ``n_entries`` counts the distinct entries of the source that covers the day.
+    """
+    entry = F.struct(F.col("time"), trim_all(F.col("title")).alias("title"))
+    empty = F.coalesce(F.col("title").contains(NO_SCHEDULE), F.lit(False))
+    # Distinct rows first, so that a page fetched many times is combined before the count.
+    listed = _dated_entries(pages).select("date", entry.alias("entry"), empty.alias("empty")).distinct() \
+        .groupBy("date").agg(F.count_if(~F.col("empty")).alias("n_listed"))
+    typed = manual.select("date", entry.alias("entry")).distinct() \
+        .groupBy("date").agg(F.count("*").alias("n_typed"))
+    days = pages.sparkSession.range(1).select(F.explode(F.sequence(
+        F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("date"))
+    status = F.when(F.col("n_listed") > 0, "listed").when(F.col("n_listed").isNull(), "unknown") \
+        .when(F.col("n_typed") > 0, "by hand").otherwise("missing")
+    count = F.when(F.col("status") == "listed", F.col("n_listed")) \
+        .when(F.col("status") == "by hand", F.col("n_typed")).otherwise(F.lit(0))
+    return days.join(listed, "date", "left").join(typed, "date", "left").withColumn("status", status) \
+        .select("date", "status", count.cast("long").alias("n_entries"))
+
+
 def build_guide_slots(pages: DataFrame, manual: DataFrame, rules: DataFrame, as_of: str,
                       channel: str = "CCTV Football Channel") -> DataFrame:
     """Deduplicated, tagged, timed programme slots of the guide channel."""

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 class RunConfig:
     season: str = "2024/2025"
     season_start: str = "2024-08-16"
+    season_end: str = "2025-05-27"
     # the month the guide and magazine jobs request
     period_start: str = "2024-10-01"
     period_end: str = "2024-10-31"
@@ -29,6 +30,7 @@ class RunConfig:
     empty_episode_league: str = "GER"
     reach_league: str = "Ligue 1"
     replace_league: str = "EPL"
+    winter_as_of: str = "2025-02-28"
     guide_as_of: str = "2025-06-01 02:00:00"
     fixture_codes: tuple[str, ...] = ("epl", "esp", "ger", "fra", "ita")
     fixture_season: str = "2024-2025"

@@ -147,6 +147,11 @@ def guide_gap_dates(spark: SparkSession, path: str) -> DataFrame:
     return guide.guide_gap_dates(t.web_pages, t.manual_guide)
 
 
+def guide_coverage(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    t = Tables(spark, path)
+    return guide.guide_coverage(t.web_pages, t.manual_guide, cfg.season_start, cfg.season_end)
+
+
 def select_backfill(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return guide.select_backfill(guide.guide_gap_dates(t.web_pages, t.manual_guide), t.manual_guide)
@@ -429,6 +434,16 @@ def curling_schedule(spark: SparkSession, path: str) -> DataFrame:
     return winter.curling_schedule(t.web_pages, t.zone_list)
 
 
+def winter_calendar(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """All races and games held so far; event pages still to be fetched go to a table beside it."""
+    t = Tables(spark, path)
+    winter.events_to_fetch(winter.extract_event_links(t.web_pages)) \
+        .write.parquet(f"{run_folder(spark, 'winter')}/events_to_fetch")
+    return winter.winter_calendar(winter.ski_schedule(t.web_pages, t.event_codes),
+                                  winter.curling_schedule(t.web_pages, t.zone_list),
+                                  t.event_codes, cfg.winter_as_of)
+
+
 def extract_event_links(spark: SparkSession, path: str) -> DataFrame:
     return winter.extract_event_links(Tables(spark, path).web_pages)
 

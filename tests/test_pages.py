@@ -130,3 +130,41 @@ def test_curling_games_per_draw(spark):
     assert [(r.competition, r.stage, r.game_no, r.team_1, r.team_2, r.start_ts) for r in out] == [
         ("0-1", "Draw 1", 1, "USA", "SCO", dt.datetime(2025, 3, 1, 1, 0)),
         ("0-1", "Draw 2", 1, "JPN", "SUI", dt.datetime(2024, 9, 1, 17, 0))]
+
+
+def test_winter_calendar_joins_both_sports_up_to_a_day(spark):
+    at = dt.datetime(2025, 2, 28, 23, 30)
+    races = spark.createDataFrame(
+        [("u", "WC", "World Cup", at, "Slalom", "Men", None, "Snowtown (AUT)", "AUT"),
+         ("v", "WC", "World Cup", at + dt.timedelta(hours=1), "Slalom", "Men", None, "x", "AUT"),
+         ("w", "XX", None, None, "Slalom", "Men", None, "x", "AUT")],
+        "url string, event string, event_name string, start_ts timestamp_ntz, discipline string, "
+        "gender string, status string, venue string, nation string")
+    games = spark.createDataFrame(
+        [("0-1", "Draw 1", 2, "USA", "SCO", "Ice Hall, Norway", at)],
+        "competition string, stage string, game_no int, team_1 string, team_2 string, place string, "
+        "start_ts timestamp_ntz")
+    codes = spark.createDataFrame([("WC", "World Cup")], "code string, name string")
+    out = winter.winter_calendar(races, games, codes, "2025-02-28").collect()
+    assert sorted((r.sport, r.code, r.event, r.venue, r.discipline, r.game_no) for r in out) == [
+        ("Curling", "0-1", None, "Ice Hall, Norway", None, 2),
+        ("Skiing", "WC", "World Cup", "Snowtown (AUT)", "Slalom", None)]
+
+
+def test_guide_coverage_names_the_source_of_each_day(spark):
+    def page(*titles):
+        return '<div id="liveepg">' + "".join(
+            f'<p class="normal" title="x"><span class="epgtime">10:00</span><span>{t}</span></p>'
+            for t in titles) + "</div>"
+
+    site = "https://tvguide.example.test/epg/football/2024100"
+    gap = page("当前没有节目安排")
+    df = pages(spark, [(1, site + "1", page("甲-乙", "丙-丁")), (2, site + "1", page("甲-乙 ")),
+                       (3, site + "1", gap), (4, site + "2", gap), (5, site + "3", gap)])
+    manual = spark.createDataFrame(
+        [(dt.date(2024, 10, 2), "9:00", " a"), (dt.date(2024, 10, 2), "9:00", "a"),
+         (dt.date(2024, 10, 2), None, "a"), (dt.date(2024, 10, 4), "9:00", "a")],
+        "date date, time string, title string")
+    out = guide.guide_coverage(df, manual, "2024-10-01", "2024-10-04").orderBy("date").collect()
+    assert [(r.status, r.n_entries) for r in out] == [
+        ("listed", 2), ("by hand", 2), ("missing", 0), ("unknown", 0)]
