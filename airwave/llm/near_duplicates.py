@@ -11,7 +11,11 @@ are verified on their whole texts.
 A band's texts are first compared with one of their own only, so a group of n near copies
 makes n pairs and not n squared.  Pairs in one band that this leaves in
 different classes are all compared next, so no link that would join two classes
-is lost.  Texts with the same words count as one text with several members.
+is lost.  Every link runs inside a class, so the links of a text are counted by comparing
+it with all of its class.  Both of these steps deal large groups into blocks and
+compare two blocks at a time: no task holds a whole group, and links are summed
+per text without a list of all pairs.  Texts with the same words count as one text with
+several members.
 
 Defined results: a text of one to four words has itself as its only shingle; a
 null text, or one without words, is alone in its class and has no links; repeated
@@ -24,6 +28,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from math import comb
 
 import numpy as np
@@ -40,6 +45,9 @@ HASHES = BANDS * BAND_HASHES
 STEP, TOLERANCE = 16, 1e-5
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 CHUNK = 2048
+# A block holds about so many texts, and so many shingles, at most.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
+PAIRS = 1 << 16
 
 
 class WordCodes(dict):
@@ -107,27 +115,138 @@ def _described(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(batches, "id long, key string, signature binary, size int")
 
 
+def alike(signatures_a: np.ndarray, signatures_b: np.ndarray, a: np.ndarray,
+          b: np.ndarray) -> np.ndarray:
+    """Which of the pairs of rows ``a`` and ``b`` survive the stepwise comparison."""
+    fewest, kept = fewest_matches(), [np.zeros(0, int)]
+    for start in range(0, len(a), PAIRS):
+        alive = np.arange(start, min(start + PAIRS, len(a)))
+        matches = np.zeros(len(alive), int)
+        for n, least in fewest.items():
+            part = slice(n - STEP, n)
+            matches += (signatures_a[a[alive], part] == signatures_b[b[alive], part]).sum(1)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        kept.append(alive)
+    return np.concatenate(kept)
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, HASHES)
+
+
 def _promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that survive the stepwise comparison of their MinHash values."""
-    fewest = fewest_matches()
-
     def batches(frames):
         for batch in frames:
-            if not len(batch):
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, HASHES)
-                    for c in ("signature_a", "signature_b"))
-            alive = np.arange(len(batch))
-            matches = np.zeros(len(batch), int)
-            for n, least in fewest.items():
-                matches[alive] += (a[alive, n - STEP:n] == b[alive, n - STEP:n]).sum(1)
-                alive = alive[matches[alive] >= least]
+            rows = np.arange(len(batch))
+            alive = alike(_signatures(batch.column("signature_a")),
+                          _signatures(batch.column("signature_b")), rows, rows)
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
     signed = _with_both(pairs, texts, "signature")
     return signed.mapInArrow(batches, "a string, b string")
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal each ``group`` into blocks, and bring the rows of every two blocks of a group together.
+
+    ``rows`` has ``group``, ``key`` and ``size``.  Rows of blocks ``low`` and ``high`` follow one
+    another in one partition; a row's own ``block`` is one of the two.
+    """
+    blocks = rows.groupBy("group").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    dealt = rows.join(blocks, "group").withColumn(
+        "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    place = ["group", "low", "high"]
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}) \
+        .drop("blocks", "other").repartition(*place).sortWithinPartitions(*place)
+
+
+def _block_pairs(frames: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """For each two blocks, or one with itself, their rows and which of them are on either side."""
+    def whole(parts):
+        table = pa.Table.from_batches(parts).combine_chunks()
+        block = table["block"].to_numpy()
+        return table, *(np.flatnonzero(block == table[side][0].as_py()) for side in ("low", "high"))
+
+    held, last = [], None
+    for batch in frames:
+        places = list(zip(*(batch.column(c).to_pylist() for c in ("group", "low", "high"))))
+        start = 0
+        for i, place in enumerate(places):
+            if place != last:
+                if i > start:
+                    held.append(batch.slice(start, i - start))
+                if held:
+                    yield whole(held)
+                held, last, start = [], place, i
+        if places:
+            held.append(batch.slice(start))
+    if held:
+        yield whole(held)
+
+
+def _promising_across(placed: DataFrame) -> DataFrame:
+    """Promising pairs of one ``group`` whose ``class`` differs and whose sizes allow a link."""
+    def batches(frames):
+        for rows, left, right in _block_pairs(frames):
+            classes = np.unique(rows["class"].to_numpy(), return_inverse=True)[1]
+            sizes, signatures = rows["size"].to_numpy(), _signatures(rows["signature"])
+            x, y = sizes[left][:, None], sizes[right]
+            fit = (classes[left][:, None] != classes[right]) \
+                & (np.minimum(x, y) >= THRESHOLD * np.maximum(x, y))
+            if rows["low"][0] == rows["high"][0]:
+                fit = np.triu(fit)
+            a, b = (side[i] for side, i in zip((left, right), np.nonzero(fit)))
+            alive = alike(signatures, signatures, a, b)
+            keys = rows["key"].to_numpy()
+            first, second = keys[a[alive]], keys[b[alive]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(first, second), pa.string()),
+                 pa.array(np.maximum(first, second), pa.string())], ["a", "b"])
+
+    return _in_blocks(placed).mapInArrow(batches, "a string, b string").distinct()
+
+
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many codes each set of ``left`` shares with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Codes of one set only are in no overlap; the others are numbered anew.
+    common = held_by[place] > 1
+    owner, place = owner[common], (np.cumsum(held_by > 1) - 1)[place[common]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    both = np.zeros((len(left), len(right)))
+    for start in range(0, place[-1] + 1 if len(place) else 0, CHUNK):
+        part = slice(*np.searchsorted(place, [start, start + CHUNK]))
+        held = np.zeros((len(sets), CHUNK), np.float32)
+        held[owner[part], place[part] - start] = 1
+        both += held[left] @ held[right].T
+    return both
+
+
+def _links_inside(members: DataFrame) -> DataFrame:
+    """``key`` and ``links``: the other texts of its ``group`` that reach the threshold with it."""
+    def batches(frames):
+        for rows, left, right in _block_pairs(frames):
+            sets = [np.unique(shingles(WORDS.findall(t.lower()))) for t in rows["text"].to_pylist()]
+            sizes, both = np.array([len(s) for s in sets]), overlaps(sets, left, right)
+            linked = both / (sizes[left][:, None] + sizes[right] - both) >= THRESHOLD
+            links = np.zeros(len(sets), int)
+            links[left] += linked.sum(1)
+            if rows["low"][0] == rows["high"][0]:
+                links -= 1  # itself
+            else:
+                links[right] += linked.sum(0)
+            yield pa.RecordBatch.from_arrays(
+                [rows["key"].combine_chunks(), pa.array(links, pa.int64())], ["key", "links"])
+
+    return _in_blocks(members).mapInArrow(batches, "key string, links long") \
+        .groupBy("key").agg(F.sum("links").alias("links"))
+
+
 def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("key").alias(side),
@@ -155,13 +274,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         batches, "a string, b string, similarity double").filter(F.col("similarity") >= THRESHOLD)
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``class_id`` (smallest id of its class), ``n_links``.
-
-    ``n_links`` counts the other members with the same words and the different texts that a
-    verified link joins to this one.
-    """
+def _linked(documents: DataFrame, id_col: str,
+            text_col: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Described rows, different texts, links that make up the classes, and the classes."""
     described = materialize(_described(documents, id_col, text_col))
     texts = materialize(described.filter("key is not null").groupBy("key").agg(
         F.count("*").alias("members"), F.first("signature").alias("signature"),
@@ -182,33 +297,60 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
     classes = components(links)
     # Texts of one band that are in different classes so far; sizes too far apart rule a link out.
     placed = shared.join(classes.withColumnRenamed("node", "key"), "key", "left").select(
-        "band", "bucket", "key", "size", "head", F.coalesce("component", "key").alias("class"))
+        "band", "bucket", "key", "size", F.coalesce("component", "key").alias("class"))
     mixed = placed.groupBy("band", "bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
         .filter("low != high").select("band", "bucket")
-    left = materialize(placed.join(mixed, ["band", "bucket"]))
-    across = left.select("band", "bucket", F.col("key").alias("a"), F.col("class").alias("class_a"),
-                         F.col("size").alias("size_a"), "head").join(
-        left.select("band", "bucket", F.col("key").alias("b"), F.col("class").alias("class_b"),
-                    F.col("size").alias("size_b")),
-        ["band", "bucket"]).filter("class_a != class_b and a < b and a != head") \
-        .filter(F.least("size_a", "size_b") >= THRESHOLD * F.greatest("size_a", "size_b")) \
-        .select("a", "b").distinct()
-    more = materialize(_promising(across, texts))
+    left = placed.join(mixed, ["band", "bucket"]).select(
+        F.xxhash64("band", "bucket").alias("group"), "key", "size", "class")
+    more = materialize(_promising_across(left.join(texts.select("key", "signature"), "key"))
+                       .join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         found = _verified(more, _texts(documents, described, more, id_col, text_col))
         links = materialize(links.unionByName(found))
         classes = components(links)
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").count()
-    placed = texts.select("key", "members").join(ends, "key", "left").join(
+    return described, texts, links, classes
+
+
+def _link_counts(documents: DataFrame, described: DataFrame, texts: DataFrame, links: DataFrame,
+                 classes: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``key`` and ``links`` of every text that is linked to another."""
+    known = links.join(classes, links["a"] == classes["node"]).groupBy("component").agg(
+        F.count("*").alias("known"))
+    sizes = classes.groupBy("component").agg(F.count("*").alias("n")).join(known, "component")
+    placed = materialize(classes.join(sizes, "component").select(
+        F.col("node").alias("key"), F.col("component").alias("group"), "n",
+        (F.col("known") * 2 == F.col("n") * (F.col("n") - 1)).alias("complete")))
+    # Where all pairs of a class are links already, nothing is left to compare.
+    rest = placed.filter("not complete").select("group", "key")
+    own = _texts(documents, described, rest.select(F.col("key").alias("a"), F.col("key").alias("b")),
+                 id_col, text_col)
+    counted = _links_inside(rest.join(texts.select("key", "size"), "key").join(own, "key"))
+    return placed.filter("complete").select("key", (F.col("n") - 1).alias("links")).unionByName(counted)
+
+
+def _with_classes(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """Described rows with ``class_id``, the smallest id of their class."""
+    members = described.select("id", "key").join(
         classes.withColumnRenamed("node", "key"), "key", "left").select(
-        "key", F.coalesce("component", "key").alias("class"),
-        (F.col("members") - 1 + F.coalesce("count", F.lit(0))).alias("n_links"))
-    members = described.select("id", "key").join(placed, "key", "left")
+        "id", "key", F.coalesce("component", "key").alias("class"))
     first = members.filter("class is not null").groupBy("class").agg(F.min("id").alias("class_id"))
     return members.join(first, "class", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "id", "key", F.coalesce("class_id", "id").alias("class_id"))
+
+
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """One row per document: ``id_col``, ``class_id`` (smallest id of its class), ``n_links``.
+
+    ``n_links`` counts the other members with the same words and the different texts whose
+    similarity to this one reaches the threshold.
+    """
+    described, texts, links, classes = _linked(documents, id_col, text_col)
+    counts = _link_counts(documents, described, texts, links, classes, id_col, text_col)
+    n_links = texts.select("key", "members").join(counts, "key", "left").select(
+        "key", (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return _with_classes(described, classes).join(n_links, "key", "left").select(
+        F.col("id").alias(id_col), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def _texts(documents: DataFrame, described: DataFrame, pairs: DataFrame, id_col: str,
@@ -224,5 +366,6 @@ def _texts(documents: DataFrame, described: DataFrame, pairs: DataFrame, id_col:
 def keep_first_of_each(documents: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Documents without those that a document with a smaller id in their class stands for."""
-    later = near_duplicates(documents, id_col, text_col).filter(F.col(id_col) != F.col("class_id"))
-    return documents.join(later.select(id_col), id_col, "left_anti")
+    described, _, _, classes = _linked(documents, id_col, text_col)
+    later = _with_classes(described, classes).filter("id != class_id")
+    return documents.join(later.select(F.col("id").alias(id_col)), id_col, "left_anti")

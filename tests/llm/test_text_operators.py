@@ -125,6 +125,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_near_duplicate_links_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    base, draw = prose(20, 150, 5000).split(), random.Random(21)
+    rows = []
+    for i in range(40):
+        words = list(base)
+        for place in draw.sample(range(150), draw.randrange(1, 5)):
+            words[place] = f"v{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(40, rows[0][1]), (41, prose(22, 150))]
+    held = []
+    for _, text in rows:
+        words = text.split()
+        held.append(frozenset(tuple(words[i:i + 5]) for i in range(len(words) - 4)))
+    want = {i: held.count(a) - 1 + sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in set(held))
+            for i, a in enumerate(held)}
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicates(docs(spark, rows)).collect()}
+    assert 0 < sum(want.values()) < 41 * 40 and got == want
+
+
 def test_equal_strings_select_equal_seeds():
     seeds, passage = repeated_bytes.Seeds(60), prose(12, 30).encode()
     raws = [prose(n, 50).encode() + passage + prose(n + 1, 50).encode() for n in (13, 15)]
