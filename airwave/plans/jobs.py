@@ -20,6 +20,7 @@ from airwave.session import materialize, run_folder
 from airwave.sources import pages as page_src
 from airwave.sources import sinks
 from airwave.sources.tables import Tables
+from airwave.sources.workbooks import unpack_workbooks
 
 
 # ---- shared building blocks --------------------------------------------------
@@ -75,6 +76,12 @@ def clean_slot_export(spark: SparkSession, path: str) -> DataFrame:
     return _slots_export(Tables(spark, path))
 
 
+def ingest_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The export sheets of all stored workbooks as one cell grid."""
+    return unpack_workbooks(Tables(spark, path).workbooks,
+                            [layout.sheet for layout in exports.LAYOUTS.values()])
+
+
 def detect_header_rows(spark: SparkSession, path: str) -> DataFrame:
     return exports.detect_header_rows(Tables(spark, path).export_grid)
 

@@ -41,6 +41,12 @@ MAGAZINE_LOG = T.StructType([
     T.StructField("league", T.StringType()),
 ])
 
+WORKBOOKS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 CHANNEL_CODES = T.StructType([
     T.StructField("channel", T.StringType()),
     T.StructField("code", T.IntegerType()),
@@ -91,6 +97,7 @@ TABLES = {
     "web_pages": WEB_PAGES,
     "manual_guide": MANUAL_GUIDE,
     "magazine_log": MAGAZINE_LOG,
+    "workbooks": WORKBOOKS,
     "channel_codes": CHANNEL_CODES,
     "team_aliases": TEAM_ALIASES,
     "team_names": TEAM_NAMES,

@@ -1,22 +1,22 @@
 """Stored spreadsheet workbooks (.xlsx) read as headerless cell grids.
 
-Ratings exports and hand-edited reports arrive as workbooks.  Spark lists and
-reads the files (``binaryFile``) and each task unpacks its workbooks with the
+Ratings exports and hand-edited reports arrive as workbooks, in a folder or as rows of a
+table.  Spark reads them and each task unpacks its workbooks with the
 standard library: an .xlsx file is a zip of XML parts, and only the sheet
 parts, the workbook's sheet list and the shared-string table are needed.
 Each sheet row becomes ``(file, sheet, row_no, cells)`` with ``row_no``
 counting from 0 and absent cells as nulls, the same grid the export cleaners
 read.  One workbook is one task's input, bounded by the spreadsheet format's
-own size limits.
+own size limits.  A damaged file gives no rows and does not stop the others.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
 import sys
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ from airwave.schemas import EXPORT_GRID
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# What a cut or damaged file raises, or one that lacks a part it names.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -88,11 +90,10 @@ def workbook_rows(content: bytes, sheets: set[str] | None = None) -> list[tuple[
     return out
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None = None,
-                     pattern: str = "*.xlsx") -> DataFrame:
-    """Named sheets of every workbook below ``folder`` as ``(file, sheet, row_no, cells)``.
+def unpack_workbooks(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
+    """Named sheets of the workbooks ``(path, content)`` as ``(file, sheet, row_no, cells)``.
 
-    ``file`` is the workbook's file name.  Without ``sheets`` every sheet is read.
+    ``file`` is the path.  Without ``sheets`` every sheet is read.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     wanted = set(sheets) if sheets is not None else None
@@ -101,17 +102,22 @@ def ingest_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None
 
     def run(batches):
         for batch in batches:
-            cols = {"file": [], "sheet": [], "row_no": [], "cells": []}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = os.path.basename(path)
-                for sheet, row_no, cells in workbook_rows(content, wanted):
-                    cols["file"].append(name)
-                    cols["sheet"].append(sheet)
-                    cols["row_no"].append(row_no)
-                    cols["cells"].append(cells)
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                try:
+                    rows = workbook_rows(content.as_py(), wanted)
+                except _DAMAGED:
+                    continue
+                names, numbers, cells = zip(*rows) if rows else ((), (), ())
+                yield pa.RecordBatch.from_pydict(
+                    {"file": [path.as_py()] * len(rows), "sheet": names, "row_no": numbers,
+                     "cells": cells}, schema=schema)
+
+    return files.select("path", "content").mapInArrow(run, EXPORT_GRID)
 
+
+def ingest_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None = None,
+                     pattern: str = "*.xlsx") -> DataFrame:
+    """Named sheets of every workbook below ``folder``; ``file`` is the workbook's file name."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
-        .option("recursiveFileLookup", "true").load(folder).select("path", "content")
-    return files.mapInArrow(run, EXPORT_GRID).select(
-        "file", "sheet", F.col("row_no").cast("int").alias("row_no"), "cells")
+        .option("recursiveFileLookup", "true").load(folder)
+    return unpack_workbooks(files.withColumn("path", F.substring_index("path", "/", -1)), sheets)

@@ -12,7 +12,8 @@ from decimal import Decimal
 
 from airwave.operators.edited import read_edited_report
 from airwave.schemas import EXPORT_GRID
-from airwave.sources.workbooks import column_index, ingest_workbooks, workbook_rows
+from airwave.sources.workbooks import (
+    column_index, ingest_workbooks, unpack_workbooks, workbook_rows)
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -60,6 +61,16 @@ def test_ingest_workbooks_from_a_folder(spark, tmp_path):
         ("EPL_a.xlsx", "节目", 2, ["GUANGDONG(all)", "12.5", None, None])]
 
 
+def test_workbooks_of_a_table_with_a_damaged_file(spark):
+    # The second file is cut off on purpose.
+    files = spark.createDataFrame([("exports/a.xlsx", tiny_workbook()),
+                                   ("exports/b.xlsx", tiny_workbook()[:200]),
+                                   ("more/a.xlsx", tiny_workbook())], "path string, content binary")
+    out = unpack_workbooks(files, ["节目"]).orderBy("file", "row_no").collect()
+    assert [(r.file, r.row_no, r.cells[0]) for r in out] == [
+        (f, n, t) for f in ("exports/a.xlsx", "more/a.xlsx") for n, t in ((0, "地区"), (2, "GUANGDONG(all)"))]
+
+
 def test_edited_report_found_by_header_content(spark):
     lead = ["round", "match_in_season", "dur_s", "dur", "air", "detail", "no", "market", "title",
             "description", "channel", "date", "weekday", "timeslot", "start", "end"]
