@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwave.llm import (
-    bpe, chat, decontaminate, licenses, near_duplicates, neighbours, quality,
-    repeated_bytes, repeated_lines, toxicity)
+    bpe, chat, decontaminate, fill_in_middle, licenses, near_duplicates, neighbours, packing,
+    periodic_runs, quality, repeated_bytes, repeated_lines, toxicity)
 from airwave.llm.labelled import held_out
 
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
-def rank_file() -> str:
-    """The multilingual vocabulary in the folder of public tokenizers, $TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+def rank_file(name: str = RANK_FILE) -> str:
+    """A vocabulary in the folder of public tokenizers, $TOKENIZER_DIR; the multilingual one at first."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +126,36 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_bytes.without_repeated_bytes(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and place there of every piece of every tokenized document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, rank_file(ENGLISH_RANK_FILE))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's most repeated word run, with digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    none = F.lit(None).cast(periodic_runs.RUNS.elementType)
+    # Compared as exact fractions; the runs come in order of start and period, so ties keep the first.
+    best = F.aggregate("runs", none, lambda kept, run: F.when(
+        kept.isNull() | (run["length"] * kept["period"] > kept["length"] * run["period"]), run)
+        .otherwise(kept))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[
+        r[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrangement of every document for fill-in-the-middle training, and the text read back."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    back = fill_in_middle.restore(fill_in_middle.fill_in_middle(docs))
+    return back.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.col("formatted_sha256").alias("output_sha256"),
+                       F.col("text_sha256").alias("restored_sha256"))
