@@ -28,6 +28,7 @@ class RunConfig:
     magazine_channel: str = "CCTV Sports Plus"
     magazine_leagues: tuple[str, ...] = ("GER", "ESP", "EPL")
     empty_episode_league: str = "GER"
+    edited_league: str = "EPL"
     reach_league: str = "Ligue 1"
     replace_league: str = "EPL"
     winter_as_of: str = "2025-02-28"

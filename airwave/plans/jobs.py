@@ -14,9 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwave.operators import exports, fixtures, guide, magazine, report, spans, summary, winter
+from airwave.operators import edited, exports, fixtures, guide, magazine, report, spans, summary, winter
 from airwave.plans.config import DEFAULT, RunConfig
-from airwave.session import materialize, run_folder
+from airwave.session import materialize, run_folder, stored_once
 from airwave.sources import pages as page_src
 from airwave.sources import sinks
 from airwave.sources.tables import Tables
@@ -78,7 +78,7 @@ def clean_slot_export(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The export sheets of all stored workbooks as one cell grid."""
-    return unpack_workbooks(Tables(spark, path).workbooks,
+    return unpack_workbooks(Tables(spark, path).workbooks.select("path", "content"),
                             [layout.sheet for layout in exports.LAYOUTS.values()])
 
 
@@ -400,6 +400,29 @@ def write_report_set(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -
     return sinks.read_report_set_counts(spark, out, list(tables))
 
 
+# ---- hand-edited reports ------------------------------------------------------
+
+def _edited_rows(spark: SparkSession, path: str, cfg: RunConfig) -> DataFrame:
+    """Season rows of every stored edition, unpacked once for all later steps."""
+    rows = edited.edited_rows(Tables(spark, path).workbooks)
+    return stored_once(edited.within(rows, cfg.season_start, cfg.season_end), "edited-reports")
+
+
+def read_edited_report(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """One league's rows of a period as each client last edited them."""
+    rows = _edited_rows(spark, path, cfg)
+    newest = edited.newest_edition(edited.first_files(rows.filter(F.col("league") == cfg.edited_league)))
+    return edited.within(newest, cfg.period_start, cfg.period_end)
+
+
+def report_edition_changes(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return edited.edition_changes(_edited_rows(spark, path, cfg))
+
+
+def client_summaries(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return edited.client_summaries(_edited_rows(spark, path, cfg))
+
+
 # ---- magazine -----------------------------------------------------------------
 
 def magazine_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:

@@ -79,3 +79,13 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_once(df, name: str):
+    """``df`` as a table written to the shared folder, for results that several steps read.
+
+    Unlike a checkpoint it is columnar, so later steps read only the columns they use.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

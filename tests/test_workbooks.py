@@ -1,19 +1,13 @@
-"""Workbook files read as cell grids, and edited reports read back by header content.
-
-The workbook and report rows here are made up for the test.
-"""
+"""Workbook files read as cell grids.  The workbooks here are made up for the test."""
 
 from __future__ import annotations
 
-import datetime as dt
 import io
+import tracemalloc
 import zipfile
-from decimal import Decimal
 
-from airwave.operators.edited import read_edited_report
-from airwave.schemas import EXPORT_GRID
 from airwave.sources.workbooks import (
-    column_index, ingest_workbooks, unpack_workbooks, workbook_rows)
+    column_index, ingest_workbooks, unpack_workbooks, workbook_cells, workbook_rows)
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -46,10 +40,10 @@ def test_column_letters():
 
 
 def test_workbook_rows_keep_positions_and_gaps():
-    rows = workbook_rows(tiny_workbook(), {"节目"})
+    rows = list(workbook_rows(tiny_workbook(), {"节目"}))
     assert rows == [("节目", 0, ["地区", None, "Title"]),
                     ("节目", 2, ["GUANGDONG(all)", "12.5", None, None])]
-    assert workbook_rows(tiny_workbook(), {"other"}) == [("other", 0, [None] * 26 + ["1"])]
+    assert list(workbook_rows(tiny_workbook(), {"other"})) == [("other", 0, [None] * 26 + ["1"])]
 
 
 def test_ingest_workbooks_from_a_folder(spark, tmp_path):
@@ -71,23 +65,36 @@ def test_workbooks_of_a_table_with_a_damaged_file(spark):
         (f, n, t) for f in ("exports/a.xlsx", "more/a.xlsx") for n, t in ((0, "地区"), (2, "GUANGDONG(all)"))]
 
 
-def test_edited_report_found_by_header_content(spark):
-    lead = ["round", "match_in_season", "dur_s", "dur", "air", "detail", "no", "market", "title",
-            "description", "channel", "date", "weekday", "timeslot", "start", "end"]
-    # the editor moved two columns and added a note row above the targets
-    header = lead[:10] + ["date", "channel"] + lead[12:] + ["TVR(000)", "Rch(000)"]
-    rows = [["Edited by hand"], [None] * 15 + ["Targets", "All 4 years +", None], header,
-            ["Round 09", "3", "6600", "0.07", "Live", "A vs. B", "", "National", "t", "d",
-             "2024-10-26", "CCTV-5", "Saturday", "20:00-22:00", "20:00:00", "21:50:00", "1.25", "*"],
-            ["Round 10", "4", "6600", "0.07", "Non-Live", "*", "", "National", "t", "d",
-             "2024-11-26", "CCTV-5", "Tuesday", "*", "20:00:00", "21:50:00", "2", "3"]]
-    grid = spark.createDataFrame([("EPL_report.xlsx", "report", i, r) for i, r in enumerate(rows)]
-                                 + [("GER_report.xlsx", "report", i, r) for i, r in enumerate(rows)],
-                                 EXPORT_GRID)
-    out = read_edited_report(grid, "EPL", "2024-10-01", "2024-10-31").collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.round, r.match_in_season, r.dur_s, r.air, r.detail, r.channel, r.date, r.timeslot) == (
-        9, 3, 6600, "Live", "A vs. B", "CCTV-5", dt.date(2024, 10, 26), "20:00-22:00")
-    assert [(m.target, m.name, m.value) for m in r.metrics] == [
-        ("All 4 years +", "TVR(000)", Decimal("1.25")), ("All 4 years +", "Rch(000)", None)]
+def test_rows_without_numbers_and_unreadable_texts():
+    buf = io.BytesIO(tiny_workbook())
+    with zipfile.ZipFile(buf, "a") as z:
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {NS}><sheetData><row r="4"><c><v>1</v></c></row>'
+                   '<row><c t="s"><v>99</v></c><c t="s"><v>0</v></c></row></sheetData></worksheet>')
+    assert list(workbook_rows(buf.getvalue(), {"节目"})) == [("节目", 3, ["1"]), ("节目", 4, [None, "地区"])]
+
+
+def test_damage_at_the_end_of_a_sheet_gives_no_rows(spark):
+    # The sheet breaks off after more rows than one batch holds.
+    buf = io.BytesIO(tiny_workbook())
+    with zipfile.ZipFile(buf, "a") as z:
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {NS}><sheetData>'
+                   + '<row><c><v>1</v></c></row>' * 12_000 + "<row>")
+    files = spark.createDataFrame([("a.xlsx", buf.getvalue(), 7)], "path string, content binary, file_id long")
+    assert [tuple(r) for r in workbook_cells(files, ["节目"]).collect()] == [("a.xlsx", None, None, None, 7)]
+    assert unpack_workbooks(files, ["节目"]).count() == 0
+
+
+def test_memory_stays_level_as_a_sheet_grows():
+    def peak(rows: int) -> int:
+        buf = io.BytesIO(tiny_workbook())
+        with zipfile.ZipFile(buf, "a", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {NS}><sheetData>'
+                       + '<row><c><v>12.5</v></c><c><v>7</v></c></row>' * rows + "</sheetData></worksheet>")
+        content = buf.getvalue()
+        tracemalloc.start()
+        assert sum(1 for _ in workbook_rows(content, {"节目"})) == rows
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return top
+
+    assert peak(60_000) < 2 * peak(3_000)
