@@ -82,9 +82,14 @@ def match_report(matched: DataFrame) -> DataFrame:
     return matched.filter("matched").select(*REPORT_COLUMNS)
 
 
+def reject_reason() -> F.Column:
+    """Why an airing has no fixture: its title names no round, or no fixture matches."""
+    return F.when(F.col("round").isNull(), F.lit("no round")).otherwise(F.lit("no fixture"))
+
+
 def match_rejects(matched: DataFrame) -> DataFrame:
     """Airings the report cannot place, with the reason ('no round' or 'no fixture')."""
-    reason = F.when(F.col("round").isNull(), F.lit("no round")).otherwise(F.lit("no fixture"))
+    reason = reject_reason()
     return matched.filter(~F.col("matched")).select(
         "file", "row_no", "league", "title", "description", "channel", reason.alias("reason"))
 
@@ -94,11 +99,6 @@ def withheld_leagues(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("league").agg(F.count(F.lit(1)).alias("n_rejects"))
 
 
-def accepted_report(report: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Report rows of leagues with no rejects."""
-    return report.join(withheld_leagues(rejects).select("league"), "league", "left_anti")
-
-
 def precision_digits(spec: DataFrame) -> DataFrame:
     """``(report, digits ARRAY<INT>)``: the first spec row by ord per report.
 

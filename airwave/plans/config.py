@@ -7,7 +7,7 @@ explicitly, so another run passes its own ``RunConfig``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class RunConfig:
     first_round: int = 1
     last_round: int = 38
     expected_leagues: tuple[str, ...] = ("EPL", "La Liga", "Bundesliga", "Ligue 1", "Serie A")
-    extra: dict = field(default_factory=dict)
+    # leagues with a match report of their own
+    report_leagues: tuple[str, ...] = ("EPL", "La Liga", "Bundesliga", "Ligue 1")
 
 
 DEFAULT = RunConfig()

@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwave.operators import edited, exports, fixtures, guide, magazine, report, spans, summary, winter
+from airwave.operators import (
+    edited, exports, fixtures, guide, magazine, report, season, spans, summary, winter)
 from airwave.plans.config import DEFAULT, RunConfig
 from airwave.session import materialize, run_folder, stored_once
 from airwave.sources import pages as page_src
@@ -236,6 +237,27 @@ def withheld_leagues(spark: SparkSession, path: str) -> DataFrame:
     return report.withheld_leagues(report.match_rejects(_matched(Tables(spark, path))))
 
 
+def _season_report(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Airings of both sources with their fixture or reject reason, stored once for later steps."""
+    shown = season.guide_channel_airings(
+        _guide_slots(t, cfg), exports.clean_slot_export(t.slot_grid), cfg.report_leagues, cfg.season,
+        cfg.season_start, cfg.season_end)
+    return stored_once(season.season_report(_rated(t), shown, _fixtures(t, cfg), t.team_aliases, t.team_names),
+                       "season-airings")
+
+
+def season_report(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """All airings of the season; released reports and rejects are written beside the result."""
+    rows = season.with_release(_season_report(Tables(spark, path), cfg))
+    season.write_season_report(rows, run_folder(spark, "season-report"))
+    return rows
+
+
+def match_coverage(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    t = Tables(spark, path)
+    return season.match_coverage(_fixtures(t, cfg), _season_report(t, cfg), cfg.report_leagues)
+
+
 def parse_airing_titles(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return report.parse_airing_titles(_programme(t), t.keyword_rules)
@@ -420,7 +442,9 @@ def report_edition_changes(spark: SparkSession, path: str, cfg: RunConfig = DEFA
 
 
 def client_summaries(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return edited.client_summaries(_edited_rows(spark, path, cfg))
+    rows = edited.edited_rows(Tables(spark, path).workbooks)
+    return edited.client_summaries(stored_once(
+        rows.filter(F.col("date") >= F.lit(cfg.season_start).cast("date")), "edited-reports"))
 
 
 # ---- magazine -----------------------------------------------------------------

@@ -94,6 +94,7 @@ TITLE_DICTIONARY = T.StructType([
 
 TABLES = {
     "export_grid": EXPORT_GRID,
+    "slot_grid": EXPORT_GRID,
     "web_pages": WEB_PAGES,
     "manual_guide": MANUAL_GUIDE,
     "magazine_log": MAGAZINE_LOG,

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["export_grid", "web_pages", "manual_guide", "magazine_log", "channel_codes",
+TABLES = ["export_grid", "slot_grid", "web_pages", "manual_guide", "magazine_log", "channel_codes",
           "team_aliases", "team_names", "keyword_rules", "precision_spec", "zone_list",
           "event_codes", "title_dictionary"]
 
