@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwave.functions.clock import BARE_CLOCK_PIVOT, clock_to_seconds
+from airwave.functions.metrics import round_metrics
 from airwave.functions.requests import request_line, slot_key
 from airwave.functions.text import trim_all
 from airwave.operators.ordered import carry_forward
+from airwave.operators.report import precision_digits
+from airwave.operators.season import market_name
 
 EPISODE = "Total Soccer"
 
@@ -73,6 +76,25 @@ def magazine_report(log: DataFrame, slot_export: DataFrame, dictionary: DataFram
                        segment_duration().alias("dur_s"), "title", "title_eng", "channel", "metrics")
 
 
+def rated_magazine(log: DataFrame, slot_export: DataFrame, dictionary: DataFrame, spec: DataFrame,
+                   channel: str, codes: tuple[str, ...]) -> DataFrame:
+    """Each league's episodes and segments of the whole log, rated at the show's report precision."""
+    key = F.concat(F.lit(f"{channel} "), F.date_format("date", "yyyy-MM-dd"), F.lit(" "), F.col("start"))
+    rows = fan_out_segments(log, codes).withColumn("slot_key", key) \
+        .join(first_slot_metrics(slot_export), "slot_key", "left") \
+        .join(dictionary.select("title", "title_eng"), "title", "left") \
+        .withColumn("_report", F.lit(EPISODE)) \
+        .join(precision_digits(spec).withColumnRenamed("report", "_report"), "_report", "left")
+    return rows.select(F.col("code").alias("league"), "row_no", market_name(F.lit("National")).alias("market"),
+                       "date", "start", "end", segment_duration().alias("dur_s"), "title", "title_eng",
+                       round_metrics("metrics", "digits").alias("metrics"))
+
+
+def unrated_rows(report: DataFrame) -> DataFrame:
+    """Log rows for which no rating came back."""
+    return report.filter(F.col("metrics").isNull()).select("row_no", "date", "start", "end", "title").distinct()
+
+
 def untranslated_titles(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Log titles with no English translation, with the rows carrying each."""
     return log.join(dictionary.select("title"), "title", "left_anti") \

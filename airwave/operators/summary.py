@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airwave.functions.metrics import REACH, TVR, metric_value
+from airwave.functions.metrics import HEADLINE_TARGET, REACH, TVR, metric_value
 from airwave.schemas import MEASURE
 
 BUNDESLIGA_CCTV = "Bundesliga only CCTVs"
@@ -168,3 +168,20 @@ def top_match_per_league(round_winners: DataFrame) -> DataFrame:
     """Each league's most-watched first-run round winner (ties: smallest round)."""
     return top_per_group(round_winners, ["league"], "round").select(
         "league", "round", "detail", "nn", "cul_tvr")
+
+
+def audience_profile(report: DataFrame) -> DataFrame:
+    """Airings and audience of every audience group by league and air type.
+
+    ``share`` is the group's part of the audience of all viewers; groups overlap.
+    """
+    targets = F.transform("metrics", lambda m: m["target"])
+    rows = report.select("league", "air", targets.alias("targets"), F.posexplode("metrics").alias("pos", "m")) \
+        .filter(F.col("m.target").isNotNull())
+    groups = rows.groupBy("league", "air", F.col("m.target").alias("target")).agg(
+        # An airing counts once, at the group's first metric.
+        F.count_if(F.array_position("targets", F.col("m.target")) == F.col("pos") + 1).alias("nn"),
+        *[F.coalesce(F.sum(F.when(F.col("m.name") == name, F.col("m.value"))), F.lit(0)).cast(MEASURE).alias(alias)
+          for name, alias in ((TVR, "tvr"), (REACH, "rch"))])
+    every = F.max(F.when(F.col("target") == HEADLINE_TARGET, F.col("tvr"))).over(Window.partitionBy("league", "air"))
+    return groups.withColumn("share", F.when(every != 0, F.col("tvr").cast("double") / every.cast("double")))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from airwave.operators import (
     edited, exports, fixtures, guide, magazine, report, season, spans, summary, winter)
 from airwave.plans.config import DEFAULT, RunConfig
-from airwave.session import materialize, run_folder, stored_once
+from airwave.session import checkpoint_root, materialize, run_folder, stored_once
+from airwave.sources import export_store as export_files
 from airwave.sources import pages as page_src
 from airwave.sources import sinks
 from airwave.sources.tables import Tables
@@ -83,6 +84,16 @@ def ingest_workbooks(spark: SparkSession, path: str) -> DataFrame:
                             [layout.sheet for layout in exports.LAYOUTS.values()])
 
 
+def export_store(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Bring the store of cleaned exports up to date and return its rows.
+
+    ``store`` names a folder that later runs go on with; without one the run starts a new store.
+    """
+    folder = store or run_folder(spark, "export-store")
+    export_files.update_export_store(Tables(spark, path).workbooks, folder)
+    return export_files.stored_exports(spark, folder)
+
+
 def detect_header_rows(spark: SparkSession, path: str) -> DataFrame:
     return exports.detect_header_rows(Tables(spark, path).export_grid)
 
@@ -364,6 +375,10 @@ def live_share_by_league(spark: SparkSession, path: str) -> DataFrame:
     return summary.live_share_by_league(summary.channel_breakdown(_kept(Tables(spark, path))))
 
 
+def audience_profile(spark: SparkSession, path: str) -> DataFrame:
+    return summary.audience_profile(_report(Tables(spark, path)))
+
+
 def live_match_audience(spark: SparkSession, path: str) -> DataFrame:
     return summary.live_match_audience(_report(Tables(spark, path)))
 
@@ -415,11 +430,10 @@ def summary_pack(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> Da
 
 
 def write_report_set(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Write the five summary tables of a run and read back their row counts."""
-    tables = _summary_tables(Tables(spark, path), cfg)
-    out = run_folder(spark, "report-set")
-    sinks.write_report_set(tables, out)
-    return sinks.read_report_set_counts(spark, out, list(tables))
+    """Write the five summary tables in place of the last set of the same update; read back their counts."""
+    out = f"{checkpoint_root(spark).rstrip('/')}/report-sets/{cfg.season_start}_{cfg.update_end}"
+    sinks.write_report_set(_summary_tables(Tables(spark, path), cfg), out)
+    return sinks.report_set_counts(spark, out)
 
 
 # ---- hand-edited reports ------------------------------------------------------
@@ -471,6 +485,16 @@ def drop_empty_episodes(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT
     return magazine.drop_empty_episodes(Tables(spark, path).magazine_log, cfg.empty_episode_league)
 
 
+def rated_magazine(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The rated show per league; log rows without a rating are listed beside the result."""
+    t = Tables(spark, path)
+    rows = stored_once(magazine.rated_magazine(
+        t.magazine_log, exports.clean_slot_export(t.slot_grid), t.title_dictionary, t.precision_spec,
+        cfg.magazine_channel, cfg.magazine_leagues), "rated-magazine")
+    magazine.unrated_rows(rows).write.parquet(run_folder(spark, "unrated-magazine-rows"))
+    return rows
+
+
 def untranslated_titles(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return magazine.untranslated_titles(t.magazine_log, t.title_dictionary)

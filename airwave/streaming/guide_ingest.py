@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from airwave.functions.text import NO_SCHEDULE, trim_all
 from airwave.operators.guide import GUIDE_HOST
 from airwave.schemas import WEB_PAGES
 from airwave.sources.pages import extract, url_day
+from airwave.sources.sinks import read_if_written
 
 ENTRY_COLUMNS = ["date", "time", "title"]
 
@@ -51,13 +51,6 @@ def batch_entries(pages: DataFrame) -> DataFrame:
     return rows.filter(keep).distinct()
 
 
-def _read_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 ENTRY_SCHEMA = "date date, time string, title string, batch long"
 PROGRESS_SCHEMA = "latest_fetch date, batch long"
 
@@ -69,7 +62,7 @@ def _store_batch(out: str):
     def store(pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
         pages = pages.persist()
-        earlier = _read_or_empty(spark, entries_dir, ENTRY_SCHEMA).filter(F.col("batch") < batch_id)
+        earlier = read_if_written(spark, entries_dir, ENTRY_SCHEMA).filter(F.col("batch") < batch_id)
         new = batch_entries(pages).join(earlier.select(*ENTRY_COLUMNS), ENTRY_COLUMNS, "left_anti")
         new.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(entries_dir)
@@ -96,8 +89,8 @@ def run_guide_ingest(pages: DataFrame, out: str, checkpoint: str) -> None:
 
 def closed_entries(spark: SparkSession, out: str) -> DataFrame:
     """Stored entries of closed days: dated at least one day before the latest fetch seen."""
-    entries = _read_or_empty(spark, os.path.join(out, "entries"), ENTRY_SCHEMA)
-    progress = _read_or_empty(spark, os.path.join(out, "progress"), PROGRESS_SCHEMA)
+    entries = read_if_written(spark, os.path.join(out, "entries"), ENTRY_SCHEMA)
+    progress = read_if_written(spark, os.path.join(out, "progress"), PROGRESS_SCHEMA)
     latest = progress.agg(F.max("latest_fetch")).first()[0]
     if latest is None:
         return entries.select(*ENTRY_COLUMNS).limit(0)

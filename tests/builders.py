@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 from decimal import Decimal
+from xml.sax.saxutils import escape
 
 from airwave.schemas import EXPORT_GRID, METRICS, WEB_PAGES
 
@@ -52,3 +55,29 @@ def pages(spark, docs: list[tuple[int, str, str]], fetched: dt.datetime | None =
     """Stored pages ``(page_id, url, html)``; every fetch at the same instant unless given."""
     at = fetched or dt.datetime(2024, 10, 30, 12, 0)
     return spark.createDataFrame([(pid, url, at, html) for pid, url, html in docs], WEB_PAGES)
+
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def workbook(sheets: dict[str, list[list]]) -> bytes:
+    """A workbook of named sheets; texts become inline strings, other values numbers."""
+    def cell(value) -> str:
+        if value is None:
+            return "<c/>"
+        if isinstance(value, str):
+            return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        return f"<c><v>{value}</v></c>"
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        names = "".join(f'<sheet name="{name}" r:id="r{i}"/>' for i, name in enumerate(sheets))
+        z.writestr("xl/workbook.xml", f"<workbook {NS} {RNS}><sheets>{names}</sheets></workbook>")
+        parts = "".join(f'<Relationship Id="r{i}" Target="worksheets/{i}.xml"/>' for i in range(len(sheets)))
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/'
+                   f'package/2006/relationships">{parts}</Relationships>')
+        for i, rows in enumerate(sheets.values()):
+            xml = "".join(f'<row r="{n}">{"".join(map(cell, row))}</row>' for n, row in enumerate(rows, start=1))
+            z.writestr(f"xl/worksheets/{i}.xml", f"<worksheet {NS}><sheetData>{xml}</sheetData></worksheet>")
+    return buf.getvalue()

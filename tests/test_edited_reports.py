@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
-import zipfile
 from collections import Counter
 from decimal import Decimal
-from xml.sax.saxutils import escape
 
 from airwave.operators import edited
 from airwave.plans import jobs
 from airwave.sources.workbooks import workbook_rows
-from tests.test_workbooks import NS, RNS
+from tests.builders import workbook
 
 HEADER = ["Round", "Dur.(sec)", "Dur.", "Air type", "Teams Detail(Eng)", "Regions", "Title", "Description",
           "Channel", "Date", "Day", "Live Timeslot", "Start", "End", "TVR(000)", "Rch(000)"]
@@ -24,16 +21,7 @@ def report(rows, header=HEADER, sheet="TV Audience Report") -> bytes:
     """A workbook whose report rows are dicts of header text to value."""
     lines = [["Last update", "2024-10-20"], [], [*[None] * (len(header) - 3), "Targets", "All 4 years +"], header]
     lines += [[row.get(name) for name in header] for row in rows] + [[None, None, "Total"]]
-    xml = "".join(f'<row r="{i}">' + "".join(
-        "<c/>" if v is None else f'<c t="inlineStr"><is><t>{escape(v)}</t></is></c>' if isinstance(v, str)
-        else f"<c><v>{v}</v></c>" for v in line) + "</row>" for i, line in enumerate(lines, start=1))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets><sheet name="{sheet}" r:id="a"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/'
-                   '2006/relationships"><Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {NS}><sheetData>{xml}</sheetData></worksheet>")
-    return buf.getvalue()
+    return workbook({sheet: lines})
 
 
 def airing(day, tvr, start=0.75, **more):

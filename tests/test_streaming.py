@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from airwave.operators import guide
 from airwave.schemas import WEB_PAGES
-from airwave.streaming import day_audience, guide_ingest
+from airwave.streaming import cut_programmes, day_audience, guide_ingest
 from tests.builders import metrics
 
 
@@ -94,3 +94,39 @@ def test_pages_stored_as_one_file_or_as_a_folder_give_the_same_entries(spark, tm
     found = [run(spark, src, str(tmp_path / f"out{i}"), str(tmp_path / f"ck{i}"))
              for i, src in enumerate((folder, single))]
     assert found[0] == found[1] and len(found[0]) == 2
+
+
+def airing(day, start, end, title="t", channel="CCTV-5"):
+    first = dt.datetime(2024, 10, 1) + dt.timedelta(day - 1)
+    def clock(text):
+        hours, minutes, seconds = map(int, text.split(":"))
+        return first + dt.timedelta(hours=hours, minutes=minutes, seconds=seconds)
+    return ("EPL", "National", channel, title, first.date(), start, end, clock(start), clock(end))
+
+
+def test_cut_programmes_join_as_airings_arrive(spark, tmp_path):
+    folder, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    days = [[airing(1, "23:00:00", "26:00:00"), airing(1, "22:00:00", "26:00:00", title=None),
+             airing(1, "23:00:00", "26:00:00"), airing(1, "02:00:00", "03:00:00"), airing(1, "20:00:00", "21:00:00")],
+            [airing(2, "02:00:00", "02:30:00"), airing(2, "02:00:00", "02:20:00"), airing(2, "02:00:00", "26:00:00", title=None),
+             airing(2, "24:00:00", "26:00:00", channel="CCTV-1"), airing(2, "02:00:00", "02:20:00", channel="CCTV-1")],
+            [airing(3, "02:00:00", "04:00:00", title=None), airing(2, "02:00:00", "02:30:00")]]
+    for rows in days:       # the stream stops after each day and goes on from its checkpoint
+        spark.createDataFrame(rows, cut_programmes.AIRINGS).write.mode("append").parquet(folder)
+        cut_programmes.run_cut_programmes(spark, folder, out, checkpoint)
+    cut_programmes.run_cut_programmes(spark, folder, out, checkpoint)
+    got = sorted(((r.title, r.channel, r.date.day, r.start_ts, r.end_ts)
+                  for r in cut_programmes.cut_programmes(spark, out).collect()), key=str)
+    at = lambda day, hour, minute=0: dt.datetime(2024, 10, day, hour, minute)
+    assert got == [("t", "CCTV-1", 2, at(3, 0), None), ("t", "CCTV-5", 1, at(1, 23), at(2, 2, 30)),
+                   (None, "CCTV-5", 1, at(1, 22), at(3, 2)), (None, "CCTV-5", 2, at(2, 2), at(3, 4))]
+
+
+def test_state_of_cut_programmes_does_not_grow_with_the_days(spark, tmp_path):
+    kept = []
+    for week in range(3):
+        rows = [airing(7 * week + day, "23:00:00", "26:00:00", title=f"t{n}") for day in range(1, 8) for n in range(5)]
+        spark.createDataFrame(rows, cut_programmes.AIRINGS).write.mode("append").parquet(str(tmp_path / "in"))
+        kept.append(cut_programmes.run_cut_programmes(spark, *(str(tmp_path / n) for n in ("in", "out", "checkpoint"))))
+    assert max(kept) <= 4 * 5
+    assert cut_programmes.cut_programmes(spark, str(tmp_path / "out")).count() == 21 * 5

@@ -8,9 +8,7 @@ import zipfile
 
 from airwave.sources.workbooks import (
     column_index, ingest_workbooks, unpack_workbooks, workbook_cells, workbook_rows)
-
-NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+from tests.builders import NS, RNS
 
 
 def tiny_workbook() -> bytes:
