@@ -132,7 +132,12 @@ def period_slots(slots: DataFrame, league: str, season: str, first_day: str,
     bdate = broadcast_date(F.col("start_ts"), "start")
     rows = slots.filter((F.col("competition") == league) & (F.col("season") == season)
                         & bdate.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    rows = rows.select("start_ts", "end_ts", "programme", "description", "channel").distinct()
+    return timed_slots(rows)
+
+
+def timed_slots(slots: DataFrame) -> DataFrame:
+    """Distinct slots of each competition, live ones extended, with their slot keys."""
+    rows = slots.select("competition", "start_ts", "end_ts", "programme", "description", "channel").distinct()
     live = F.coalesce(F.col("description").contains(LIVE_MARKER), F.lit(False))
     rows = rows.withColumn("end_ts", F.when(live, F.timestamp_add(
         "MINUTE", F.lit(LIVE_EXTRA_MINUTES), F.col("end_ts"))).otherwise(F.col("end_ts")))

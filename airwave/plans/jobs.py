@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airwave.operators import (
     edited, exports, fixtures, guide, magazine, report, season, spans, summary, winter)
+from airwave.operators import request_status as requests
 from airwave.plans.config import DEFAULT, RunConfig
 from airwave.session import checkpoint_root, materialize, run_folder, stored_once
 from airwave.sources import export_store as export_files
@@ -64,6 +65,14 @@ def _kept(t: Tables) -> DataFrame:
     return summary.keep_live_or_first(_report(t))
 
 
+def _with_sheet(lines: DataFrame, league: str | None = None) -> DataFrame:
+    """Store request lines and write them as headerless sheets, one per league."""
+    lines = stored_once(lines, "request-lines")
+    sinks.write_request_sheet(lines if league is None else lines.withColumn("league", F.lit(league)),
+                              run_folder(lines.sparkSession, "request-sheets"))
+    return lines
+
+
 # ---- ratings exports ----------------------------------------------------------
 
 def clean_programme_export(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +149,7 @@ def rated_airings(spark: SparkSession, path: str) -> DataFrame:
 
 def span_requests(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return spans.span_requests(_programme(t), t.channel_codes)
+    return _with_sheet(spans.span_requests(_programme(t), t.channel_codes))
 
 
 def drop_lead_in_day(spark: SparkSession, path: str) -> DataFrame:
@@ -185,7 +194,12 @@ def parse_guide_titles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_guide_slots(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return _guide_slots(Tables(spark, path), cfg)
+    """Write and return the slots; dates that nobody has typed in yet are listed beside them."""
+    t = Tables(spark, path)
+    football = t.web_pages.filter(F.col("url").contains(guide.FOOTBALL_GUIDE))
+    guide.unfilled_gaps(guide.guide_gap_dates(football, t.manual_guide)) \
+        .write.parquet(run_folder(spark, "guide-dates-to-type-in"))
+    return stored_once(_guide_slots(t, cfg), "guide-slots")
 
 
 def split_at_day_boundary(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -194,8 +208,9 @@ def split_at_day_boundary(spark: SparkSession, path: str, cfg: RunConfig = DEFAU
 
 def guide_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return guide.guide_requests(_guide_slots(t, cfg), t.channel_codes, cfg.guide_league, cfg.season,
-                                cfg.period_start, cfg.period_end)
+    lines = guide.guide_requests(_guide_slots(t, cfg), t.channel_codes, cfg.guide_league, cfg.season,
+                                 cfg.period_start, cfg.period_end)
+    return _with_sheet(lines, cfg.guide_league)
 
 
 def guide_airings(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -216,7 +231,8 @@ def fill_fixture_dates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_fixtures(spark: SparkSession, path: str) -> DataFrame:
-    return _fixtures(Tables(spark, path))
+    """Write the fixture list and return it."""
+    return stored_once(_fixtures(Tables(spark, path)), "fixtures")
 
 
 def fixture_timeslot(spark: SparkSession, path: str) -> DataFrame:
@@ -237,7 +253,12 @@ def unmapped_teams(spark: SparkSession, path: str) -> DataFrame:
 # ---- match report -------------------------------------------------------------
 
 def match_report(spark: SparkSession, path: str) -> DataFrame:
-    return _report(Tables(spark, path))
+    """Write the report by league and the rejected airings with their reason; return the report."""
+    matched = stored_once(_matched(Tables(spark, path)), "matched-airings")
+    report.match_rejects(matched).write.parquet(run_folder(spark, "match-rejects"))
+    rows, folder = report.match_report(matched), run_folder(spark, "match-report")
+    sinks.write_partitioned(rows, folder, "league")
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def match_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -304,8 +325,20 @@ def sort_report(spark: SparkSession, path: str) -> DataFrame:
 
 def reach_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return report.reach_requests(_report(t), t.channel_codes, cfg.reach_league, cfg.season_start,
-                                 cfg.period_end)
+    return _with_sheet(report.reach_requests(_report(t), t.channel_codes, cfg.reach_league, cfg.season_start,
+                                             cfg.period_end), cfg.reach_league)
+
+
+def request_status(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The season's rating requests with their status; a sheet asks again for the open ones."""
+    t = Tables(spark, path)
+    asked = requests.season_requests(_programme(t), _guide_slots(t, cfg), t.magazine_log, cfg.report_leagues,
+                                     cfg.season, cfg.magazine_channel)
+    answers = requests.answered_keys(_crosstab(t), exports.clean_slot_export(t.slot_grid))
+    rows = stored_once(requests.request_status(asked, answers, t.channel_codes), "request-status")
+    sinks.write_request_sheet(rows.filter("status = 'open'").select("league", "line").distinct(),
+                              run_folder(spark, "request-sheets"))
+    return rows.drop("line").distinct()
 
 
 def replace_league_partition(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -465,12 +498,15 @@ def client_summaries(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -
 
 def magazine_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return magazine.magazine_requests(t.magazine_log, t.channel_codes, cfg.magazine_channel,
-                                      cfg.period_start, cfg.period_end)
+    return _with_sheet(magazine.magazine_requests(t.magazine_log, t.channel_codes, cfg.magazine_channel,
+                                                  cfg.period_start, cfg.period_end), magazine.EPISODE)
 
 
 def magazine_report(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The show's rows per league; titles that still need a translation are listed beside them."""
     t = Tables(spark, path)
+    magazine.untranslated_titles(t.magazine_log, t.title_dictionary) \
+        .write.parquet(run_folder(spark, "titles-to-translate"))
     return magazine.magazine_report(t.magazine_log, _slots_export(t), t.title_dictionary,
                                     cfg.magazine_channel, cfg.magazine_leagues, cfg.period_start,
                                     cfg.period_end)
