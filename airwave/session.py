@@ -88,4 +88,4 @@ def stored_once(df, name: str):
     """
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
