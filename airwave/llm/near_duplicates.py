@@ -8,19 +8,18 @@ from a uniform prior, is known from the matches so far, and the pair is dropped
 once reaching the threshold is less likely than ``TOLERANCE``.  The pairs left
 are verified on their whole texts.
 
-A band's texts are first compared with one of their own only, so a group of n near copies
-makes n pairs and not n squared.  Pairs in one band that this leaves in
-different classes are all compared next, so no link that would join two classes
-is lost.  Every link runs inside a class, so the links of a text are counted by comparing
-it with all of its class.  Both of these steps deal large groups into blocks and
-compare two blocks at a time: no task holds a whole group, and links are summed
-per text without a list of all pairs.  Texts with the same words count as one text with
-several members.
+No list of pairs is ever written.  A band's texts are first compared with one of their own
+only, which joins most near copies into one group.  Where a band still holds several groups,
+their texts are compared with each other, and each two groups with a promising pair become one.
+So every possible link lies inside a group.  In each group the stepwise comparison then picks the
+pairs to verify, and a task returns only the number of each text's links and enough of them to
+connect its texts.  Large groups are dealt into blocks and compared two blocks at a time, so no
+task holds a whole one.  Texts with the same words count as one text with several members.
 
 Defined results: a text of one to four words has itself as its only shingle; a
-null text, or one without words, is alone in its class and has no links; repeated
-rows are members of one class; an empty table gives an empty result; columns other
-than id and text are ignored.
+null text, or one without words, is alone in its class and has no links; rows that repeat an id,
+or have none, are documents of their own; a class whose members all lack an id has none itself;
+an empty table gives an empty result; columns other than id and text are ignored.
 """
 
 from __future__ import annotations
@@ -35,9 +34,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airwave.llm.components import components
-from airwave.session import materialize
+from airwave.session import stored_once
 
 SHINGLE, THRESHOLD = 5, 0.8
 BANDS, BAND_HASHES = 32, 5
@@ -46,7 +46,7 @@ STEP, TOLERANCE = 16, 1e-5
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 CHUNK = 2048
 # A block holds about so many texts, and so many shingles, at most.
-BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
 PAIRS = 1 << 16
 
 
@@ -82,7 +82,7 @@ def signature(codes: np.ndarray) -> bytes:
     for start in range(0, len(codes), CHUNK):
         mixed = codes[start:start + CHUNK, None] * _factors + _shifts
         least = np.minimum(least, mixed.min(0))
-    return (least >> np.uint64(32)).astype("<u4").tobytes()
+    return (least >> np.uint64(48)).astype("<u2").tobytes()
 
 
 def fewest_matches() -> dict[int, int]:
@@ -96,23 +96,33 @@ def fewest_matches() -> dict[int, int]:
     return least
 
 
+def _keyed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id and text with ``print``, which tells texts of one id apart and rows without an id as well."""
+    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                            F.xxhash64(text_col).alias("print"))
+
+
 def _described(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``print``, ``key`` of the words (null if there are none), ``signature`` and ``size``."""
+    rows = _keyed(documents, id_col, text_col).select("text", "id", "print")
+
     def batches(frames):
         for batch in frames:
             keys, signatures, sizes = [], [], []
-            for text in batch.column("text"):
+            for text in batch.column(0):
                 words = WORDS.findall((text.as_py() or "").lower())
-                keys.append(hashlib.md5(" ".join(words).encode()).hexdigest() if words else None)
+                keys.append(hashlib.md5(" ".join(words).encode()).digest() if words else None)
                 codes = shingles(words)
                 signatures.append(signature(codes) if words else None)
                 sizes.append(len(np.unique(codes)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(keys, pa.string()), pa.array(signatures, pa.binary()),
+                [*batch.columns[1:], pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
                  pa.array(sizes, pa.int32())],
-                ["id", "key", "signature", "size"])
+                ["id", "print", "key", "signature", "size"])
 
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(batches, "id long, key string, signature binary, size int")
+    return rows.mapInArrow(batches, T.StructType([
+        *rows.schema.fields[1:], T.StructField("key", T.BinaryType()),
+        T.StructField("signature", T.BinaryType()), T.StructField("size", T.IntegerType())]))
 
 
 def alike(signatures_a: np.ndarray, signatures_b: np.ndarray, a: np.ndarray,
@@ -131,11 +141,11 @@ def alike(signatures_a: np.ndarray, signatures_b: np.ndarray, a: np.ndarray,
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, HASHES)
 
 
 def _promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that survive the stepwise comparison of their MinHash values."""
+    """Pairs ``(a, b)`` that survive the stepwise comparison of their MinHash values."""
     def batches(frames):
         for batch in frames:
             rows = np.arange(len(batch))
@@ -143,20 +153,22 @@ def _promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                           _signatures(batch.column("signature_b")), rows, rows)
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
-    signed = _with_both(pairs, texts, "signature")
-    return signed.mapInArrow(batches, "a string, b string")
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("no").alias(side),
+                                        F.col("signature").alias(f"signature_{side}")), side)
+    return pairs.mapInArrow(batches, "a long, b long")
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Deal each ``group`` into blocks, and bring the rows of every two blocks of a group together.
 
-    ``rows`` has ``group``, ``key`` and ``size``.  Rows of blocks ``low`` and ``high`` follow one
+    ``rows`` has ``group``, ``no`` and ``size``.  Rows of blocks ``low`` and ``high`` follow one
     another in one partition; a row's own ``block`` is one of the two.
     """
     blocks = rows.groupBy("group").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     dealt = rows.join(blocks, "group").withColumn(
-        "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("no"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     place = ["group", "low", "high"]
     return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}) \
@@ -187,26 +199,45 @@ def _block_pairs(frames: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
         yield whole(held)
 
 
-def _promising_across(placed: DataFrame) -> DataFrame:
-    """Promising pairs of one ``group`` whose ``class`` differs and whose sizes allow a link."""
+def spanning(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node the smallest one it is connected to by the pairs ``a``, ``b``."""
+    least = np.arange(nodes)
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, least[b])
+        np.minimum.at(least, b, least[a])
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
+def _fitting(rows: pa.Table, left: np.ndarray, right: np.ndarray, also=True) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of two blocks whose sizes allow a link and whose MinHash values promise one."""
+    sizes, signatures = rows["size"].to_numpy(), _signatures(rows["signature"])
+    x, y = sizes[left][:, None], sizes[right]
+    fit = (np.minimum(x, y) >= THRESHOLD * np.maximum(x, y)) & also
+    if rows["low"][0] == rows["high"][0]:
+        fit = np.triu(fit, 1)
+    a, b = (side[i] for side, i in zip((left, right), np.nonzero(fit)))
+    alive = alike(signatures, signatures, a, b)
+    return a[alive], b[alive]
+
+
+def _joined_classes(placed: DataFrame) -> DataFrame:
+    """Pairs of classes ``(a, b)`` that a promising pair of texts in one ``group`` joins.
+
+    A task returns as many pairs as connect its classes, not every pair.
+    """
     def batches(frames):
         for rows, left, right in _block_pairs(frames):
-            classes = np.unique(rows["class"].to_numpy(), return_inverse=True)[1]
-            sizes, signatures = rows["size"].to_numpy(), _signatures(rows["signature"])
-            x, y = sizes[left][:, None], sizes[right]
-            fit = (classes[left][:, None] != classes[right]) \
-                & (np.minimum(x, y) >= THRESHOLD * np.maximum(x, y))
-            if rows["low"][0] == rows["high"][0]:
-                fit = np.triu(fit)
-            a, b = (side[i] for side, i in zip((left, right), np.nonzero(fit)))
-            alive = alike(signatures, signatures, a, b)
-            keys = rows["key"].to_numpy()
-            first, second = keys[a[alive]], keys[b[alive]]
+            classes, own = np.unique(rows["class"].to_numpy(), return_inverse=True)
+            a, b = _fitting(rows, left, right, own[left][:, None] != own[right])
+            least = spanning(len(classes), own[a], own[b])
+            moved = np.flatnonzero(least != np.arange(len(classes)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(first, second), pa.string()),
-                 pa.array(np.maximum(first, second), pa.string())], ["a", "b"])
+                [pa.array(classes[least[moved]], pa.int64()), pa.array(classes[moved], pa.int64())], ["a", "b"])
 
-    return _in_blocks(placed).mapInArrow(batches, "a string, b string").distinct()
+    return _in_blocks(placed).mapInArrow(batches, "a long, b long").distinct()
 
 
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -228,114 +259,83 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
 
 
 def _links_inside(members: DataFrame) -> DataFrame:
-    """``key`` and ``links``: the other texts of its ``group`` that reach the threshold with it."""
-    def batches(frames):
-        for rows, left, right in _block_pairs(frames):
-            sets = [np.unique(shingles(WORDS.findall(t.lower()))) for t in rows["text"].to_pylist()]
-            sizes, both = np.array([len(s) for s in sets]), overlaps(sets, left, right)
-            linked = both / (sizes[left][:, None] + sizes[right] - both) >= THRESHOLD
-            links = np.zeros(len(sets), int)
-            links[left] += linked.sum(1)
-            if rows["low"][0] == rows["high"][0]:
-                links -= 1  # itself
-            else:
-                links[right] += linked.sum(0)
-            yield pa.RecordBatch.from_arrays(
-                [rows["key"].combine_chunks(), pa.array(links, pa.int64())], ["key", "links"])
-
-    return _in_blocks(members).mapInArrow(batches, "key string, links long") \
-        .groupBy("key").agg(F.sum("links").alias("links"))
-
-
-def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("key").alias(side),
-                                        F.col(column).alias(f"{column}_{side}")), side)
-    return pairs
+    """Links of each text with others of its ``group``: ``no``, ``links`` and ``linked_to``.
 
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs whose shingle sets reach the threshold: ``a``, ``b``, ``similarity``."""
+    ``links`` is a part of the text's number of links, one for each two blocks; ``linked_to`` is one
+    text it is connected to, null if there is none before it.
+    """
     def batches(frames):
-        def own(text):
-            return np.unique(shingles(WORDS.findall(text.as_py().lower())))
-
-        for batch in frames:
-            found = []
-            for x, y in zip(batch.column("text_a"), batch.column("text_b")):
-                left, right = own(x), own(y)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                found.append(both / (len(left) + len(right) - both))
+        for rows, left, right in _block_pairs(frames):
+            a, b = _fitting(rows, left, right)
+            some, other = np.unique(a), np.unique(b)
+            texts = np.unique(np.concatenate([a, b]))
+            sets = [np.unique(shingles(WORDS.findall(t.as_py().lower()))) for t in rows["text"].take(pa.array(texts))]
+            sizes = rows["size"].to_numpy()
+            both = overlaps(sets, np.searchsorted(texts, some), np.searchsorted(texts, other))
+            both = both[np.searchsorted(some, a), np.searchsorted(other, b)]
+            linked = both / (sizes[a] + sizes[b] - both) >= THRESHOLD
+            a, b = a[linked], b[linked]
+            links = np.bincount(np.concatenate([a, b]), minlength=len(rows))
+            least = spanning(len(rows), a, b)
+            found, numbers = np.flatnonzero(links), rows["no"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(found, pa.float64())],
-                ["a", "b", "similarity"])
-
-    return _with_both(pairs, texts, "text").mapInArrow(
-        batches, "a string, b string, similarity double").filter(F.col("similarity") >= THRESHOLD)
-
-
-def _linked(documents: DataFrame, id_col: str,
-            text_col: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Described rows, different texts, links that make up the classes, and the classes."""
-    described = materialize(_described(documents, id_col, text_col))
-    texts = materialize(described.filter("key is not null").groupBy("key").agg(
-        F.count("*").alias("members"), F.first("signature").alias("signature"),
-        F.first("size").alias("size")))
-    bands = texts.select("key", "size", F.posexplode_outer(F.transform(
+                [pa.array(numbers[found]), pa.array(links[found], pa.int64()),
+                 pa.array(numbers[least[found]], mask=least[found] == found)], ["no", "links", "linked_to"])
+
+    return _in_blocks(members).mapInArrow(batches, "no long, links long, linked_to long")
+
+
+def _with_texts(members: DataFrame, documents: DataFrame, described: DataFrame, id_col: str,
+                text_col: str) -> DataFrame:
+    """``members``, rows of different texts, with the ``text`` itself, found by id and print."""
+    wanted = stored_once(members.select("no", "group", "size", F.col("id").alias("_id"), F.col("print").alias("_print")),
+                         "members")
+    found = wanted.join(_keyed(documents, id_col, text_col), F.col("id").eqNullSafe(F.col("_id"))
+                        & (F.col("print") == F.col("_print"))).select("no", "group", "size", "text")
+    repeated = described.groupBy("id", "print").agg(F.count("*").alias("n")).filter("n > 1")
+    return found if repeated.isEmpty() else found.dropDuplicates(["no"])
+
+
+def _classified(documents: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every document's id, print and key, and the class and links of each key."""
+    described = stored_once(_described(documents, id_col, text_col), "described")
+    # One row stands for all with the same words.
+    texts = stored_once(described.filter("key is not null").groupBy("key").agg(
+        F.min(F.struct("id", "print")).alias("first"), F.count("*").alias("members"),
+        F.first("signature").alias("signature"), F.first("size").alias("size")).select(
+        F.monotonically_increasing_id().alias("no"), "key", "first.*", "members", "signature", "size"), "texts")
+    buckets = texts.select("no", "size", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(F.substring("signature", i * 4 * BAND_HASHES + 1,
-                                         F.lit(4 * BAND_HASHES))))).alias("band", "bucket"))
-    heads = bands.groupBy("band", "bucket").agg(F.min("key").alias("head"), F.count("*").alias("n")) \
+        lambda i: F.xxhash64(i, F.substring("signature", i * 2 * BAND_HASHES + 1,
+                                            F.lit(2 * BAND_HASHES))))).alias("group"))
+    heads = buckets.groupBy("group").agg(F.min(F.struct("no", "size")).alias("head"), F.count("*").alias("n")) \
         .filter("n > 1").drop("n")
-    shared = materialize(bands.join(heads, ["band", "bucket"]))
-
-    # The texts of candidates only; a text with several members is read once.
-    pairs = materialize(_promising(
-        shared.filter("key != head").select(F.col("head").alias("a"), F.col("key").alias("b"))
-        .distinct(), texts))
-    links = materialize(_verified(pairs, _texts(documents, described, pairs, id_col, text_col)))
-    classes = components(links)
-    # Texts of one band that are in different classes so far; sizes too far apart rule a link out.
-    placed = shared.join(classes.withColumnRenamed("node", "key"), "key", "left").select(
-        "band", "bucket", "key", "size", F.coalesce("component", "key").alias("class"))
-    mixed = placed.groupBy("band", "bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
-        .filter("low != high").select("band", "bucket")
-    left = placed.join(mixed, ["band", "bucket"]).select(
-        F.xxhash64("band", "bucket").alias("group"), "key", "size", "class")
-    more = materialize(_promising_across(left.join(texts.select("key", "signature"), "key"))
-                       .join(pairs, ["a", "b"], "left_anti"))
+    shared = stored_once(buckets.join(heads, "group"), "shared")
+    near = F.least("size", "head.size") >= THRESHOLD * F.greatest("size", "head.size")
+    pairs = shared.filter(near & (F.col("no") != F.col("head.no"))) \
+        .select(F.col("head.no").alias("a"), F.col("no").alias("b")).distinct()
+    joined = stored_once(_promising(pairs, texts), "joined")
+    groups = components(joined)
+    # Bands whose texts are in different groups so far.
+    placed = shared.join(groups.withColumnRenamed("node", "no"), "no", "left").select(
+        "group", "no", "size", F.coalesce("component", "no").alias("class"))
+    mixed = placed.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
+        .filter("low != high").select("group")
+    more = stored_once(_joined_classes(placed.join(mixed, "group").join(texts.select("no", "signature"), "no")),
+                       "joined")
     if not more.isEmpty():
-        found = _verified(more, _texts(documents, described, more, id_col, text_col))
-        links = materialize(links.unionByName(found))
-        classes = components(links)
-    return described, texts, links, classes
-
-
-def _link_counts(documents: DataFrame, described: DataFrame, texts: DataFrame, links: DataFrame,
-                 classes: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``key`` and ``links`` of every text that is linked to another."""
-    known = links.join(classes, links["a"] == classes["node"]).groupBy("component").agg(
-        F.count("*").alias("known"))
-    sizes = classes.groupBy("component").agg(F.count("*").alias("n")).join(known, "component")
-    placed = materialize(classes.join(sizes, "component").select(
-        F.col("node").alias("key"), F.col("component").alias("group"), "n",
-        (F.col("known") * 2 == F.col("n") * (F.col("n") - 1)).alias("complete")))
-    # Where all pairs of a class are links already, nothing is left to compare.
-    rest = placed.filter("not complete").select("group", "key")
-    own = _texts(documents, described, rest.select(F.col("key").alias("a"), F.col("key").alias("b")),
-                 id_col, text_col)
-    counted = _links_inside(rest.join(texts.select("key", "size"), "key").join(own, "key"))
-    return placed.filter("complete").select("key", (F.col("n") - 1).alias("links")).unionByName(counted)
-
-
-def _with_classes(described: DataFrame, classes: DataFrame) -> DataFrame:
-    """Described rows with ``class_id``, the smallest id of their class."""
-    members = described.select("id", "key").join(
-        classes.withColumnRenamed("node", "key"), "key", "left").select(
-        "id", "key", F.coalesce("component", "key").alias("class"))
-    first = members.filter("class is not null").groupBy("class").agg(F.min("id").alias("class_id"))
-    return members.join(first, "class", "left").select(
-        "id", "key", F.coalesce("class_id", "id").alias("class_id"))
+        groups = components(joined.unionByName(more))
+    members = groups.select(F.col("node").alias("no"), F.col("component").alias("group")).join(texts, "no")
+    compared = _with_texts(members, documents, described, id_col, text_col).join(texts.select("no", "signature"), "no")
+    found = stored_once(_links_inside(compared), "links")
+    classes = components(found.filter("linked_to is not null").select(
+        F.col("linked_to").alias("a"), F.col("no").alias("b")))
+    links = found.groupBy("no").agg(F.sum("links").alias("links"))
+    result = texts.select("no", "key", "members").join(links, "no", "left").join(
+        classes.withColumnRenamed("node", "no"), "no", "left").select(
+        "key", F.coalesce("component", "no").alias("class"),
+        (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return described.select("id", "print", "key"), stored_once(result, "classes")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
@@ -345,27 +345,32 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
     ``n_links`` counts the other members with the same words and the different texts whose
     similarity to this one reaches the threshold.
     """
-    described, texts, links, classes = _linked(documents, id_col, text_col)
-    counts = _link_counts(documents, described, texts, links, classes, id_col, text_col)
-    n_links = texts.select("key", "members").join(counts, "key", "left").select(
-        "key", (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return _with_classes(described, classes).join(n_links, "key", "left").select(
-        F.col("id").alias(id_col), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-
-
-def _texts(documents: DataFrame, described: DataFrame, pairs: DataFrame, id_col: str,
-           text_col: str) -> DataFrame:
-    """One text for each key that occurs in ``pairs``."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    owners = described.join(keys, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
-    return materialize(owners.join(documents.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id")
-        .select("key", "text"))
+    described, texts = _classified(documents, id_col, text_col)
+    members = described.join(texts, "key", "left")
+    first = members.filter("class is not null").groupBy("class").agg(F.min("id").alias("class_id"))
+    return members.join(first, "class", "left").select(
+        F.col("id").alias(id_col), F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("class_id"))
+        .alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_first_of_each(documents: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """Documents without those that a document with a smaller id in their class stands for."""
-    described, _, _, classes = _linked(documents, id_col, text_col)
-    later = _with_classes(described, classes).filter("id != class_id")
-    return documents.join(later.select(F.col("id").alias(id_col)), id_col, "left_anti")
+    """Documents without those that another of their class stands for: the one with the smallest id.
+
+    Documents without an id come after all others.  Of rows that repeat both id and text one stays.
+    """
+    described, texts = _classified(documents, id_col, text_col)
+    members = described.join(texts.select("key", "class"), "key").withColumn(
+        "order", F.struct(F.col("id").isNull().alias("no_id"), "id", "print"))
+    first = members.groupBy("class").agg(F.min("order").alias("first"))
+    # Rows that go, and rows of which one of several equal ones stays.
+    marks = stored_once(members.join(first, "class").groupBy("id", "print").agg(
+        F.max(F.col("order") != F.col("first")).alias("goes"), F.count("*").alias("n"))
+        .filter("goes or n > 1").select(F.col("id").alias("_id"), F.col("print").alias("_print"), "goes"), "marks")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_print"))
+    kept = documents.join(marks, same, "left_anti")
+    repeated = marks.filter(~F.col("goes"))
+    if repeated.isEmpty():
+        return kept
+    once = documents.join(repeated, same).dropDuplicates(["_id", "_print"]).select(*documents.columns)
+    return kept.unionByName(once)

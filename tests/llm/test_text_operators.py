@@ -145,6 +145,31 @@ def test_near_duplicate_links_match_brute_force(spark, monkeypatch):
     assert 0 < sum(want.values()) < 41 * 40 and got == want
 
 
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    base = prose(30, 150, 5000).split()
+    near = [" ".join(base[:100 + i] + [f"v{i}"] + base[101 + i:]) for i in range(4)]
+    other = prose(31, 100, 5000)
+    rows = [(None, near[0]), (None, near[1]), (5, near[2]), (5, other), (5, near[2]), (None, other + " more"),
+            (8, None), (8, None), (None, None), (None, "alone here")]
+    found = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.class_id, r.n_links) for r in found), key=str) == sorted([
+        (None, 5, 2), (None, 5, 2), (5, 5, 3), (5, 5, 1), (5, 5, 3), (None, 5, 1), (8, 8, 0), (8, 8, 0),
+        (None, None, 0), (None, None, 0)], key=str)
+    kept = near_duplicates.keep_first_of_each(docs(spark, rows))
+    assert kept.columns == docs(spark, rows).columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(5, near[2]), (5, other), (8, None), (8, None), (None, None), (None, "alone here")], key=str)
+
+
+def test_texts_below_the_threshold_stay_apart(spark, monkeypatch):
+    """Texts that share one long passage promise a link but have none; their number must not matter."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 9)
+    passage = prose(33, 150, 5000)
+    rows = [(i, f"{passage} {prose(100 + i, 25, 5000)}") for i in range(60)]
+    found = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    assert {(r.class_id == r.doc_id, r.n_links) for r in found} == {(True, 0)}
+
+
 def test_equal_strings_select_equal_seeds():
     seeds, passage = repeated_bytes.Seeds(60), prose(12, 30).encode()
     raws = [prose(n, 50).encode() + passage + prose(n + 1, 50).encode() for n in (13, 15)]
