@@ -8,8 +8,8 @@ from a uniform prior, is known from the matches so far, and the pair is dropped
 once reaching the threshold is less likely than ``TOLERANCE``.  The pairs left
 are verified on their whole texts.
 
-No list of pairs is ever written.  A band's texts are first compared with one of their own
-only, which joins most near copies into one group.  Where a band still holds several groups,
+No list of all pairs is ever written.  A text is first compared with one other only, the first text
+of most bands that it is in, which joins most near copies into one group.  Where a band still holds several groups,
 their texts are compared with each other, and each two groups with a promising pair become one.
 So every possible link lies inside a group.  In each group the stepwise comparison then picks the
 pairs to verify, and a task returns only the number of each text's links and enough of them to
@@ -155,7 +155,7 @@ def _promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("no").alias(side),
-                                        F.col("signature").alias(f"signature_{side}")), side)
+                                        F.col("signature").alias(f"signature_{side}")).hint("merge"), side)
     return pairs.mapInArrow(batches, "a long, b long")
 
 
@@ -290,7 +290,7 @@ def _with_texts(members: DataFrame, documents: DataFrame, described: DataFrame,
     """``members``, rows of different texts, with the ``text`` itself, found by id and print."""
     wanted = stored_once(members.select("no", "group", "size", F.col("id").alias("_id"), F.col("print").alias("_print")),
                          "members")
-    found = wanted.join(_keyed(documents, id_col, text_col), F.col("id").eqNullSafe(F.col("_id"))
+    found = wanted.hint("merge").join(_keyed(documents, id_col, text_col), F.col("id").eqNullSafe(F.col("_id"))
                         & (F.col("print") == F.col("_print"))).select("no", "group", "size", "text")
     repeated = described.groupBy("id", "print").agg(F.count("*").alias("n")).filter("n > 1")
     return found if repeated.isEmpty() else found.dropDuplicates(["no"])
@@ -310,10 +310,12 @@ def _classified(documents: DataFrame, id_col: str, text_col: str) -> tuple[DataF
                                             F.lit(2 * BAND_HASHES))))).alias("group"))
     heads = buckets.groupBy("group").agg(F.min(F.struct("no", "size")).alias("head"), F.count("*").alias("n")) \
         .filter("n > 1").drop("n")
-    shared = stored_once(buckets.join(heads, "group"), "shared")
+    shared = stored_once(buckets.join(heads.hint("merge"), "group"), "shared")
     near = F.least("size", "head.size") >= THRESHOLD * F.greatest("size", "head.size")
+    # Each text is compared with the one head that it shares most bands with.
     pairs = shared.filter(near & (F.col("no") != F.col("head.no"))) \
-        .select(F.col("head.no").alias("a"), F.col("no").alias("b")).distinct()
+        .groupBy(F.col("no").alias("b"), F.col("head.no").alias("a")).agg(F.count("*").alias("bands")) \
+        .groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
     joined = stored_once(_promising(pairs, texts), "joined")
     groups = components(joined)
     # Bands whose texts are in different groups so far.
