@@ -114,6 +114,30 @@ def test_repeated_lines_keep_first_copies(spark):
         (6, "", 0), (6, "", 0)]
 
 
+def test_repeated_lines_match_brute_force(spark):
+    """Menus of short lines, blank lines and repeated rows; every run is compared with all before it."""
+    draw = random.Random(40)
+    lines = ["Menu", "Home", "two words", "two others", "", " ", "one line of five words", "more\twords here", "end"]
+    rows = [(i, "\n".join(draw.choices(lines, k=draw.choice([1, 3, 6, 12])))) for i in range(60)]
+    menu = "Menu\nHome\na long line of text\nanother long line of text"
+    rows += [(90, "first\n" + menu), (91, "second\n" + menu), (92, "x x\ny y\nz z"), (93, "new\nx x\ny y\nz z\n"),
+             (94, "\n" * 40), (95, "\n" * 40), (95, "\n" * 40), (96, menu), (96, menu)]
+    seen, want = set(), {}
+    for doc, text in sorted(set(rows)):
+        own, gone = text.split("\n"), set()
+        filled = [i for i, line in enumerate(own) if line.split()]
+        for a, start in enumerate(filled):
+            found = {tuple(line if line.split() else "" for line in own[start:end + 1]): end for end in filled[a:]
+                     if sum(len(line.split()) for line in own[start:end + 1]) >= 5}
+            gone |= {i for run, end in found.items() if run in seen for i in range(start, end + 1)}
+            seen |= set(found)
+        want[doc] = ("\n".join(line for i, line in enumerate(own) if i not in gone), len(own), len(gone))
+    table = docs(spark, rows).withColumn("n_lines", repeated_lines.F.lit("x"))
+    got = repeated_lines.delete_repeated_lines(table).collect()
+    assert want[91][0] == "second" and want[93][0] == "new\n" and len(got) == len(rows)
+    assert {(r.doc_id, r.text, r.n_lines, r.n_deleted) for r in got} == {(doc, *found) for doc, found in want.items()}
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(5, 200, 5000).split()
     rows = [(i, " ".join(base[:150] + [f"v{i}"] + base[151:])) for i in range(1, 6)]
