@@ -46,7 +46,7 @@ STEP, TOLERANCE = 16, 1e-5
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 CHUNK = 2048
 # A block holds about so many texts, and so many shingles, at most.
-BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 20
 PAIRS = 1 << 16
 
 
@@ -119,6 +119,7 @@ def _described(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 [*batch.columns[1:], pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
                  pa.array(sizes, pa.int32())],
                 ["id", "print", "key", "signature", "size"])
+        _codes.clear()      # a worker goes on to other work, which needs the memory
 
     return rows.mapInArrow(batches, T.StructType([
         *rows.schema.fields[1:], T.StructField("key", T.BinaryType()),
@@ -249,7 +250,7 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     owner, place = owner[common], (np.cumsum(held_by > 1) - 1)[place[common]]
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
-    both = np.zeros((len(left), len(right)))
+    both = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, place[-1] + 1 if len(place) else 0, CHUNK):
         part = slice(*np.searchsorted(place, [start, start + CHUNK]))
         held = np.zeros((len(sets), CHUNK), np.float32)
@@ -281,6 +282,7 @@ def _links_inside(members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers[found]), pa.array(links[found], pa.int64()),
                  pa.array(numbers[least[found]], mask=least[found] == found)], ["no", "links", "linked_to"])
+        _codes.clear()
 
     return _in_blocks(members).mapInArrow(batches, "no long, links long, linked_to long")
 
