@@ -253,7 +253,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     selected = texts.mapInArrow(select, "id long, key long, at int, code long")
     again = selected.groupBy("code").count().filter("count > 1").select("code")
     marked = selected.join(again, "code").groupBy("id", "key").agg(F.collect_set("at").alias("starts"))
-    return texts.join(marked, ["id", "key"]).select("id", "key", "raw", "starts") \
+    # Reads all columns of ``texts``, so a later join on the same keys can reuse their shuffle.
+    return texts.join(marked, ["id", "key"]) \
         .mapInArrow(to_runs, "part int, shared binary, sizes binary, before binary, rest binary, "
                              "counts binary, places binary") \
         .groupBy("part").applyInPandas(merge, "id long, key long, begin long, stop long") \
@@ -268,7 +269,7 @@ def without_repeated_bytes(documents: DataFrame, id_col: str = "doc_id", text_co
     texts = documents.select(
         own.alias("own"), F.coalesce(own, F.lit(-1)).alias("id"), F.xxhash64(own, text_col).alias("key"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
-    found = repeated_spans(texts.drop("own"), length)
+    found = repeated_spans(texts, length)
 
     def cut(frames):
         for batch in frames:
