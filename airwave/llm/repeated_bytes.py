@@ -23,6 +23,7 @@ result; other columns than id and text are ignored.
 from __future__ import annotations
 
 from bisect import bisect_right
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 LENGTH = 200
 # A task holds about so many bytes of suffixes in one run, and a range is meant for so many of texts.
 RUN_BYTES, RANGE_BYTES = 1 << 24, 1 << 23
-# Texts whose seeds set the bounds of the exchanged ranges; they only balance the work.
+# About so many texts give the seeds that bound the exchanged ranges; they only balance the work.
 SAMPLED_TEXTS = 400
 CHUNK = 1 << 16
 BASE = 0x9E3779B97F4A7C15
@@ -201,13 +202,18 @@ def _repeated(group: dict, length: int):
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``id``, ``key`` and ``spans`` (begin, end, begin, ...) of the repeated bytes of ``texts``."""
     seed = _seed(length)
-    size = texts.agg(F.sum(F.octet_length("raw")).alias("bytes")).first().bytes or 0
-    ranges = max(1, -(-size // RANGE_BYTES))
-    sample = texts.filter(F.octet_length("raw") >= length).orderBy("key") \
-        .select(F.substring("raw", 1, CHUNK).alias("raw")).limit(SAMPLED_TEXTS).collect()
+    size = F.octet_length("raw")
+    total = texts.agg(F.sum(size).alias("bytes"), F.count_if(size >= length).alias("long")).first()
+    ranges = max(1, -(-(total.bytes or 0) // RANGE_BYTES))
+    # Keys are hash codes, so their remainder picks texts evenly; equal rows count once.
+    sample = texts.filter((size >= length) & (F.pmod("key", F.lit(max(1, total.long // SAMPLED_TEXTS))) == 0)) \
+        .groupBy("key").agg(F.first(F.substring("raw", 1, CHUNK)).alias("raw")) \
+        .select("raw").limit(2 * SAMPLED_TEXTS).collect()
     seeds = Seeds(length)
     cuts = sorted(bytes(r.raw[i:i + seed]) for r in sample for i in seeds.of(bytes(r.raw))[0].tolist())
     bounds = sorted({cuts[len(cuts) * i // ranges] for i in range(1, ranges)}) if cuts else []
+    # Where the sampled seeds bound too few ranges, each is dealt into slices by the code of the seed.
+    slices = -(-ranges // (len(bounds) + 1))
 
     def select(frames):
         own = Seeds(length)
@@ -236,9 +242,13 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         yield from coded(found)
 
     def coded(found):
-        for row in _front_coded(sorted(found.items()), bounds, seed):
-            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(
-                row, CODED.values())], list(CODED))
+        runs: dict[int, list] = {}
+        for item in sorted(found.items()):
+            runs.setdefault(crc32(item[0][0][:seed]) % slices, []).append(item)
+        for cut, run in runs.items():
+            for part, *row in _front_coded(run, bounds, seed):
+                yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(
+                    [part * slices + cut, *row], CODED.values())], list(CODED))
 
     def merge(block: pd.DataFrame) -> pd.DataFrame:
         spans, group = [np.zeros((0, 4), np.int64)], {}

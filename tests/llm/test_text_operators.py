@@ -208,7 +208,11 @@ def test_equal_strings_select_equal_seeds():
     assert len(seeds.of(prose(14, 20_000, 10**6).encode())[0]) < 10_000
 
 
-def test_repeated_bytes_match_brute_force(spark):
+@pytest.mark.parametrize("sampled", [400, 1])
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, sampled):
+    """With one sampled text there are more ranges than bounds, so ranges are cut into slices."""
+    monkeypatch.setattr(repeated_bytes, "SAMPLED_TEXTS", sampled)
+    monkeypatch.setattr(repeated_bytes, "RANGE_BYTES", 1 << 23 if sampled > 1 else 256)
     length, passage = 20, "é repeated passage of some length "
     rows = [(1, "one " + passage + "x"), (2, passage * 2), (3, None), (4, "short"), (5, "a" * 60),
             (6, prose(8, 40)), (7, "own"), (7, "own"), (8, prose(9, 60, 6)), (9, prose(10, 60, 6)),
