@@ -571,3 +571,12 @@ def guide_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     stream = guide_ingest.page_stream(spark, f"{path}/web_pages.parquet")
     guide_ingest.run_guide_ingest(stream, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
     return guide_ingest.closed_entries(spark, os.path.join(run, "out"))
+
+
+def closed_guide_days(spark: SparkSession, path: str) -> DataFrame:
+    """Guide entries as they stood once their day was over, delivered by a stream day by day."""
+    from airwave.streaming import closed_days, guide_ingest
+    run = run_folder(spark, "closed-guide-days")
+    stream = guide_ingest.page_stream(spark, f"{path}/web_pages.parquet")
+    closed_days.run_closed_days(stream, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return closed_days.closed_days(spark, os.path.join(run, "out"))

@@ -42,13 +42,13 @@ def page_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(folder if alone else path)
 
 
-def batch_entries(pages: DataFrame) -> DataFrame:
-    """Distinct dated guide entries of a set of pages, placeholders dropped, titles trimmed."""
+def guide_entries(pages: DataFrame) -> DataFrame:
+    """Dated guide entries of pages, stream or batch, placeholders dropped, titles trimmed."""
     rows = extract(pages.filter(F.col("url").contains(GUIDE_HOST)), "guide")
     rows = rows.select(url_day("url").alias("date"), "time",
                        trim_all(F.col("title")).alias("title"))
     keep = F.col("date").isNotNull() & ~F.coalesce(F.col("title").contains(NO_SCHEDULE), F.lit(False))
-    return rows.filter(keep).distinct()
+    return rows.filter(keep)
 
 
 ENTRY_SCHEMA = "date date, time string, title string, batch long"
@@ -63,7 +63,7 @@ def _store_batch(out: str):
         spark = pages.sparkSession
         pages = pages.persist()
         earlier = read_if_written(spark, entries_dir, ENTRY_SCHEMA).filter(F.col("batch") < batch_id)
-        new = batch_entries(pages).join(earlier.select(*ENTRY_COLUMNS), ENTRY_COLUMNS, "left_anti")
+        new = guide_entries(pages).distinct().join(earlier.select(*ENTRY_COLUMNS), ENTRY_COLUMNS, "left_anti")
         new.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(entries_dir)
         pages.agg(F.max(F.to_date("fetched_at")).alias("latest_fetch")) \

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from airwave.operators import guide
 from airwave.schemas import WEB_PAGES
-from airwave.streaming import cut_programmes, day_audience, guide_ingest
+from airwave.streaming import closed_days, cut_programmes, day_audience, guide_ingest
 from tests.builders import metrics
 
 
@@ -130,3 +130,30 @@ def test_state_of_cut_programmes_does_not_grow_with_the_days(spark, tmp_path):
         kept.append(cut_programmes.run_cut_programmes(spark, *(str(tmp_path / n) for n in ("in", "out", "checkpoint"))))
     assert max(kept) <= 4 * 5
     assert cut_programmes.cut_programmes(spark, str(tmp_path / "out")).count() == 21 * 5
+
+
+def test_closed_days_come_once_and_leave_the_state(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def arrive(*rows):
+        land(spark, src, list(rows))
+        held = closed_days.run_closed_days(guide_ingest.page_stream(spark, src), out, ck)
+        return held, sorted((r.date.day, r.time, r.title, r.n_fetched)
+                            for r in closed_days.closed_days(spark, out).collect())
+
+    def listing(pid, day, fetched, *titles):
+        return fetch(pid, f"202410{day}", dt.datetime(2024, 10, fetched, 9), [("09:00", t) for t in titles])
+
+    # Day 21 twice, and day 30 ahead of its time, which neither counts nor closes anything.
+    held, got = arrive(listing(1, 21, 21, "A"), listing(2, 21, 21, " A ", "B"), listing(3, 30, 21, "early"))
+    assert (held, got) == (2, [])
+    held, got = arrive(listing(4, 22, 22, "C"))
+    first = [(21, "09:00", "A", 2), (21, "09:00", "B", 1)]
+    assert (held, got) == (1, first)
+    # Late fetches of a closed day change nothing, known entry or new.
+    held, got = arrive(listing(5, 21, 23, "A", "late"), listing(6, 22, 23, "C"))
+    assert (held, got) == (1, first)
+    for day in range(23, 29):
+        held, got = arrive(listing(day, day, day, f"show {day}"))
+        assert held == 1
+    assert got == first + [(22, "09:00", "C", 2)] + [(d, "09:00", f"show {d}", 1) for d in range(23, 28)]
