@@ -13,7 +13,7 @@ DUMMY_MARKET = "DUMMY"     # placeholder market row of every export
 LIVE_MARKER = "直播"        # "live" in descriptions
 LIVE_SUFFIX = "(直播)"      # "(live)" appended to a description
 NO_SCHEDULE = "当前没有节目安排"  # guide placeholder: "no programmes scheduled"
-SEASON_PATTERN = r"2024/2025|24/25|24-25"   # the season's title forms
+SEASON = "2024/2025"       # the season of a run that names no other
 
 # Leading/trailing white space, including ideographic and non-breaking spaces.
 _EDGE_SPACE = r"^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$"
@@ -56,9 +56,10 @@ def home_market_ok(market, text, extra_national: tuple[str, ...] = ()) -> Column
     return F.coalesce(rule, F.lit(False))
 
 
-def has_season(title) -> Column:
-    """Title names the season in one of its forms."""
-    return F.coalesce(_col(title).rlike(SEASON_PATTERN), F.lit(False))
+def has_season(title, season: str = SEASON) -> Column:
+    """Title names the season in one of its forms: 2024/2025, 24/25 or 24-25."""
+    first, second = [year[-2:] for year in season.split("/")]
+    return F.coalesce(_col(title).rlike(f"{season}|{first}/{second}|{first}-{second}"), F.lit(False))
 
 
 def split_title(title) -> Column:

@@ -34,8 +34,8 @@ def season_requests(airings: DataFrame, slots: DataFrame, log: DataFrame, league
                     magazine_channel: str) -> DataFrame:
     """Everything the season asks the ratings tool for, of all three kinds and all dates."""
     start, end = clock_to_seconds("start"), clock_to_seconds("end")
-    cut = _requests(paired_rows(boundary_rows(airings)), CUT, F.col("league"), span_key("first_date", "channel"),
-                    F.col("first_date"), F.col("date"), start, end)
+    cut = _requests(paired_rows(boundary_rows(airings, season)), CUT, F.col("league"),
+                    span_key("first_date", "channel"), F.col("first_date"), F.col("date"), start, end)
     listed = timed_slots(slots.filter(F.col("competition").isin(*leagues) & (F.col("season") == season)))
     guide = _requests(day_pieces(listed, "start_ts", "end_ts"), GUIDE, F.col("competition"), F.col("slot_key"),
                       broadcast_date("start_ts", "start"), F.col("bdate"), F.col("piece_start_s"), F.col("piece_end_s"))

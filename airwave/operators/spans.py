@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from airwave.functions.clock import (DAY, at_seconds, clock_to_seconds, is_hms,
                                      seconds_to_clock)
 from airwave.functions.requests import request_line, span_key
-from airwave.functions.text import has_season
+from airwave.functions.text import SEASON, has_season
 from airwave.session import materialize
 
 DAY_END_TEXT = "26:00:00"
@@ -33,9 +33,9 @@ AIRING_FIELDS = ["league", "market", "title", "description", "channel", "date",
 CHAIN_KEYS = ["league", "market", "channel", "title"]
 
 
-def season_airings(airings: DataFrame) -> DataFrame:
-    """Airings whose title names the 2024/2025 season (2024/2025, 24/25 or 24-25)."""
-    return airings.filter(has_season(F.col("title")))
+def season_airings(airings: DataFrame, season: str = SEASON) -> DataFrame:
+    """Airings whose title names the season."""
+    return airings.filter(has_season(F.col("title"), season))
 
 
 def is_boundary() -> F.Column:
@@ -44,9 +44,9 @@ def is_boundary() -> F.Column:
                       F.lit(False))
 
 
-def boundary_rows(airings: DataFrame) -> DataFrame:
+def boundary_rows(airings: DataFrame, season: str = SEASON) -> DataFrame:
     """Season boundary rows: only these can be halves of a cut programme."""
-    return season_airings(airings).filter(is_boundary())
+    return season_airings(airings, season).filter(is_boundary())
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -121,13 +121,13 @@ def link_chains(boundary: DataFrame) -> DataFrame:
             .withColumn("total_dur_s", F.sum(clock_to_seconds("dur")).over(whole)))
 
 
-def find_day_spans(airings: DataFrame) -> DataFrame:
+def find_day_spans(airings: DataFrame, season: str = SEASON) -> DataFrame:
     """Pair rows cut at 26:00:00 with their 02:00:00 continuation on the next date.
 
     One row per distinct boundary row of the season airings; lone boundary
     rows have ``paired`` false and a null chain.
     """
-    chains = link_chains(boundary_rows(airings))
+    chains = link_chains(boundary_rows(airings, season))
     paired = F.col("chain_len") > 1
     return chains.select(
         "file", "row_no", paired.alias("paired"),
@@ -156,11 +156,11 @@ def absorbed_rows(boundary: DataFrame, members: DataFrame) -> DataFrame:
         .select("file", "row_no")
 
 
-def unpaired_airings(airings: DataFrame) -> DataFrame:
+def unpaired_airings(airings: DataFrame, season: str = SEASON) -> DataFrame:
     """Season airings that are not halves of a cut programme (nor repeats of one)."""
-    boundary = boundary_rows(airings)
+    boundary = boundary_rows(airings, season)
     absorbed = absorbed_rows(boundary, paired_rows(boundary))
-    return season_airings(airings).join(absorbed, ["file", "row_no"], "left_anti") \
+    return season_airings(airings, season).join(absorbed, ["file", "row_no"], "left_anti") \
         .select("file", "row_no")
 
 
@@ -170,25 +170,25 @@ def first_crosstab_metrics(crosstab: DataFrame) -> DataFrame:
         F.min_by("metrics", F.struct("file", "row_no")).alias("metrics"))
 
 
-def override_span_metrics(airings: DataFrame, crosstab: DataFrame) -> DataFrame:
+def override_span_metrics(airings: DataFrame, crosstab: DataFrame, season: str = SEASON) -> DataFrame:
     """Re-measured metrics for each chain, keyed by ``<first date> <channel>``."""
-    heads = paired_rows(boundary_rows(airings)).filter(F.col("chain_pos") == 1).select(
+    heads = paired_rows(boundary_rows(airings, season)).filter(F.col("chain_pos") == 1).select(
         "chain_file", "chain_row_no", "league", span_key("first_date", "channel").alias("span_key"))
     return heads.join(first_crosstab_metrics(crosstab), ["league", "span_key"], "left").select(
         "chain_file", "chain_row_no", "span_key", "metrics")
 
 
-def rated_airings(airings: DataFrame, crosstab: DataFrame) -> DataFrame:
+def rated_airings(airings: DataFrame, crosstab: DataFrame, season: str = SEASON) -> DataFrame:
     """Stitched season airings of rated channels.
 
     A chain becomes one row: its first airing's fields, its last airing's end,
     the summed duration and the crosstab's re-measured metrics (null when the
     crosstab lacks the span).  Other airings pass unchanged, repeats included.
     """
-    boundary = boundary_rows(airings)
+    boundary = boundary_rows(airings, season)
     members = paired_rows(boundary)
     absorbed = absorbed_rows(boundary, members)
-    passing = season_airings(airings).join(absorbed, ["file", "row_no"], "left_anti").select(
+    passing = season_airings(airings, season).join(absorbed, ["file", "row_no"], "left_anti").select(
         "file", "row_no", "league", "market", "title", "description", "channel", "date",
         "start", "end", "dur", F.lit(False).alias("is_stitched"), "metrics")
     heads = members.filter(F.col("chain_pos") == 1).withColumn(
@@ -201,9 +201,9 @@ def rated_airings(airings: DataFrame, crosstab: DataFrame) -> DataFrame:
     return passing.unionByName(stitched)
 
 
-def span_requests(airings: DataFrame, channels: DataFrame) -> DataFrame:
+def span_requests(airings: DataFrame, channels: DataFrame, season: str = SEASON) -> DataFrame:
     """Re-measurement request lines, one per chain member, distinct per league."""
-    members = paired_rows(boundary_rows(airings)).join(channels, "channel", "inner")
+    members = paired_rows(boundary_rows(airings, season)).join(channels, "channel", "inner")
     line = request_line(F.col("date"), F.col("code"), clock_to_seconds("start"),
                         clock_to_seconds("end"), span_key("first_date", "channel"))
     return members.select("league", line.alias("line")).filter(F.col("line").isNotNull()).distinct()

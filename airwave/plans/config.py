@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from airwave.functions.text import SEASON
+
 
 @dataclass(frozen=True)
 class RunConfig:
-    season: str = "2024/2025"
+    season: str = SEASON
     season_start: str = "2024-08-16"
     season_end: str = "2025-05-27"
     # the month the guide and magazine jobs request
@@ -34,12 +36,16 @@ class RunConfig:
     winter_as_of: str = "2025-02-28"
     guide_as_of: str = "2025-06-01 02:00:00"
     fixture_codes: tuple[str, ...] = ("epl", "esp", "ger", "fra", "ita")
-    fixture_season: str = "2024-2025"
     first_round: int = 1
     last_round: int = 38
     expected_leagues: tuple[str, ...] = ("EPL", "La Liga", "Bundesliga", "Ligue 1", "Serie A")
     # leagues with a match report of their own
     report_leagues: tuple[str, ...] = ("EPL", "La Liga", "Bundesliga", "Ligue 1")
 
+    @property
+    def fixture_season(self) -> str:
+        """The season as the addresses of fixture pages write it."""
+        return self.season.replace("/", "-")
+
 
 DEFAULT = RunConfig()

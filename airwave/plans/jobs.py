@@ -40,20 +40,20 @@ def _slots_export(t: Tables) -> DataFrame:
     return exports.clean_slot_export(t.export_grid)
 
 
-def _rated(t: Tables) -> DataFrame:
-    return spans.rated_airings(_programme(t), _crosstab(t))
+def _rated(t: Tables, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return spans.rated_airings(_programme(t), _crosstab(t), cfg.season)
 
 
 def _fixtures(t: Tables, cfg: RunConfig = DEFAULT) -> DataFrame:
     return fixtures.build_fixtures(t.web_pages, t.team_aliases, t.team_names, cfg.fixture_season)
 
 
-def _matched(t: Tables) -> DataFrame:
-    return report.matched_airings(_rated(t), _fixtures(t), t.team_aliases, t.team_names)
+def _matched(t: Tables, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return report.matched_airings(_rated(t, cfg), _fixtures(t, cfg), t.team_aliases, t.team_names)
 
 
-def _report(t: Tables) -> DataFrame:
-    return report.match_report(_matched(t))
+def _report(t: Tables, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return report.match_report(_matched(t, cfg))
 
 
 def _guide_slots(t: Tables, cfg: RunConfig) -> DataFrame:
@@ -61,8 +61,8 @@ def _guide_slots(t: Tables, cfg: RunConfig) -> DataFrame:
                                    cfg.guide_channel)
 
 
-def _kept(t: Tables) -> DataFrame:
-    return summary.keep_live_or_first(_report(t))
+def _kept(t: Tables, cfg: RunConfig) -> DataFrame:
+    return summary.keep_live_or_first(_report(t, cfg))
 
 
 def _with_sheet(lines: DataFrame, league: str | None = None) -> DataFrame:
@@ -130,37 +130,37 @@ def unknown_channels(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- day spans ----------------------------------------------------------------
 
-def find_day_spans(spark: SparkSession, path: str) -> DataFrame:
-    return spans.find_day_spans(_programme(Tables(spark, path)))
+def find_day_spans(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return spans.find_day_spans(_programme(Tables(spark, path)), cfg.season)
 
 
-def unpaired_airings(spark: SparkSession, path: str) -> DataFrame:
-    return spans.unpaired_airings(_programme(Tables(spark, path)))
+def unpaired_airings(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return spans.unpaired_airings(_programme(Tables(spark, path)), cfg.season)
 
 
-def override_span_metrics(spark: SparkSession, path: str) -> DataFrame:
+def override_span_metrics(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return spans.override_span_metrics(_programme(t), _crosstab(t))
+    return spans.override_span_metrics(_programme(t), _crosstab(t), cfg.season)
 
 
-def rated_airings(spark: SparkSession, path: str) -> DataFrame:
-    return _rated(Tables(spark, path))
+def rated_airings(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _rated(Tables(spark, path), cfg)
 
 
-def span_requests(spark: SparkSession, path: str) -> DataFrame:
+def span_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return _with_sheet(spans.span_requests(_programme(t), t.channel_codes))
+    return _with_sheet(spans.span_requests(_programme(t), t.channel_codes, cfg.season))
 
 
 def drop_lead_in_day(spark: SparkSession, path: str) -> DataFrame:
     return spans.drop_lead_in_day(_programme(Tables(spark, path)))
 
 
-def write_request_sheet(spark: SparkSession, path: str) -> DataFrame:
+def write_request_sheet(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Write the span request lines, one headerless sheet per league, and read them back."""
     t = Tables(spark, path)
     out = run_folder(spark, "request-sheets")
-    sinks.write_request_sheet(spans.span_requests(_programme(t), t.channel_codes), out)
+    sinks.write_request_sheet(spans.span_requests(_programme(t), t.channel_codes, cfg.season), out)
     return sinks.read_request_sheet(spark, out)
 
 
@@ -230,13 +230,13 @@ def fill_fixture_dates(spark: SparkSession, path: str) -> DataFrame:
     return fixtures.fill_fixture_dates(rows).select("page_id", "row_no", "date_text", "date")
 
 
-def build_fixtures(spark: SparkSession, path: str) -> DataFrame:
+def build_fixtures(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Write the fixture list and return it."""
-    return stored_once(_fixtures(Tables(spark, path)), "fixtures")
+    return stored_once(_fixtures(Tables(spark, path), cfg), "fixtures")
 
 
-def fixture_timeslot(spark: SparkSession, path: str) -> DataFrame:
-    return fixtures.fixture_timeslot(_fixtures(Tables(spark, path)))
+def fixture_timeslot(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return fixtures.fixture_timeslot(_fixtures(Tables(spark, path), cfg))
 
 
 def page_manifest(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -244,29 +244,29 @@ def page_manifest(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> D
                                   cfg.fixture_season, cfg.first_round, cfg.last_round)
 
 
-def unmapped_teams(spark: SparkSession, path: str) -> DataFrame:
+def unmapped_teams(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
     rows = fixtures.extract_fixture_rows(page_src.latest_pages(fixtures.fixture_pages(t.web_pages)))
-    return report.unmapped_teams(rows, _rated(t), t.team_aliases)
+    return report.unmapped_teams(rows, _rated(t, cfg), t.team_aliases)
 
 
 # ---- match report -------------------------------------------------------------
 
-def match_report(spark: SparkSession, path: str) -> DataFrame:
+def match_report(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Write the report by league and the rejected airings with their reason; return the report."""
-    matched = stored_once(_matched(Tables(spark, path)), "matched-airings")
+    matched = stored_once(_matched(Tables(spark, path), cfg), "matched-airings")
     report.match_rejects(matched).write.parquet(run_folder(spark, "match-rejects"))
     rows, folder = report.match_report(matched), run_folder(spark, "match-report")
     sinks.write_partitioned(rows, folder, "league")
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def match_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return report.match_rejects(_matched(Tables(spark, path)))
+def match_rejects(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return report.match_rejects(_matched(Tables(spark, path), cfg))
 
 
-def withheld_leagues(spark: SparkSession, path: str) -> DataFrame:
-    return report.withheld_leagues(report.match_rejects(_matched(Tables(spark, path))))
+def withheld_leagues(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return report.withheld_leagues(report.match_rejects(_matched(Tables(spark, path), cfg)))
 
 
 def _season_report(t: Tables, cfg: RunConfig) -> DataFrame:
@@ -274,7 +274,7 @@ def _season_report(t: Tables, cfg: RunConfig) -> DataFrame:
     shown = season.guide_channel_airings(
         _guide_slots(t, cfg), exports.clean_slot_export(t.slot_grid), cfg.report_leagues, cfg.season,
         cfg.season_start, cfg.season_end)
-    return stored_once(season.season_report(_rated(t), shown, _fixtures(t, cfg), t.team_aliases, t.team_names),
+    return stored_once(season.season_report(_rated(t, cfg), shown, _fixtures(t, cfg), t.team_aliases, t.team_names),
                        "season-airings")
 
 
@@ -295,9 +295,9 @@ def parse_airing_titles(spark: SparkSession, path: str) -> DataFrame:
     return report.parse_airing_titles(_programme(t), t.keyword_rules)
 
 
-def round_report_metrics(spark: SparkSession, path: str) -> DataFrame:
+def round_report_metrics(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return report.round_report_metrics(_report(t), t.precision_spec).select(
+    return report.round_report_metrics(_report(t, cfg), t.precision_spec).select(
         "file", "row_no", "metrics")
 
 
@@ -313,19 +313,19 @@ def _metric_names(t: Tables) -> list[tuple[str, str]]:
     return [(r["target"], r["name"]) for r in names]
 
 
-def format_report(spark: SparkSession, path: str) -> DataFrame:
+def format_report(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    rounded = report.round_report_metrics(_report(t), t.precision_spec)
+    rounded = report.round_report_metrics(_report(t, cfg), t.precision_spec)
     return report.format_report(rounded, _metric_names(t))
 
 
-def sort_report(spark: SparkSession, path: str) -> DataFrame:
-    return report.sort_report(_report(Tables(spark, path)))
+def sort_report(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return report.sort_report(_report(Tables(spark, path), cfg))
 
 
 def reach_requests(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return _with_sheet(report.reach_requests(_report(t), t.channel_codes, cfg.reach_league, cfg.season_start,
+    return _with_sheet(report.reach_requests(_report(t, cfg), t.channel_codes, cfg.reach_league, cfg.season_start,
                                              cfg.period_end), cfg.reach_league)
 
 
@@ -344,7 +344,7 @@ def request_status(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) ->
 def replace_league_partition(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Store the report by league, rewrite one league with its period rows, read it back."""
     t = Tables(spark, path)
-    rows = materialize(_report(t).select("file", "row_no", "league", "date"))
+    rows = materialize(_report(t, cfg).select("file", "row_no", "league", "date"))
     out = run_folder(spark, "report-by-league")
     sinks.write_partitioned(rows, out, "league")
     rewrite = rows.filter(F.col("date").between(F.lit(cfg.period_start).cast("date"),
@@ -357,7 +357,7 @@ def replace_league_partition(spark: SparkSession, path: str, cfg: RunConfig = DE
 def roll_forward_history(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Roll the report snapshot forward from the history date to the end of the period."""
     t = Tables(spark, path)
-    rows = materialize(_report(t).select("file", "row_no", "league", "market", "channel", "date",
+    rows = materialize(_report(t, cfg).select("file", "row_no", "league", "market", "channel", "date",
                                          "start_ts"))
     out = run_folder(spark, "report-history")
     key = ["league", "market", "channel", "date", "start_ts"]
@@ -373,69 +373,69 @@ def roll_forward_history(spark: SparkSession, path: str, cfg: RunConfig = DEFAUL
 
 # ---- summaries ----------------------------------------------------------------
 
-def league_summary(spark: SparkSession, path: str) -> DataFrame:
-    return summary.league_summary(_report(Tables(spark, path)))
+def league_summary(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.league_summary(_report(Tables(spark, path), cfg))
 
 
-def subset_summary(spark: SparkSession, path: str) -> DataFrame:
-    return summary.subset_summary(_report(Tables(spark, path)))
+def subset_summary(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.subset_summary(_report(Tables(spark, path), cfg))
 
 
 def period_summaries(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return summary.period_summaries(_report(Tables(spark, path)), cfg.update_start,
+    return summary.period_summaries(_report(Tables(spark, path), cfg), cfg.update_start,
                                     cfg.season_start, cfg.update_end)
 
 
 def complete_league_summary(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return summary.complete_league_summary(summary.league_summary(_report(Tables(spark, path))),
+    return summary.complete_league_summary(summary.league_summary(_report(Tables(spark, path), cfg)),
                                            list(cfg.expected_leagues))
 
 
-def keep_live_or_first(spark: SparkSession, path: str) -> DataFrame:
-    return _kept(Tables(spark, path)).select(
+def keep_live_or_first(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _kept(Tables(spark, path), cfg).select(
         "file", "row_no", "league", "round", "channel", "detail", "air_type", "start_ts")
 
 
-def channel_breakdown(spark: SparkSession, path: str) -> DataFrame:
-    return summary.channel_breakdown(_kept(Tables(spark, path)))
+def channel_breakdown(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.channel_breakdown(_kept(Tables(spark, path), cfg))
 
 
-def blank_repeated_labels(spark: SparkSession, path: str) -> DataFrame:
-    return summary.blank_repeated_labels(summary.channel_breakdown(_kept(Tables(spark, path))))
+def blank_repeated_labels(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.blank_repeated_labels(summary.channel_breakdown(_kept(Tables(spark, path), cfg)))
 
 
-def live_share_by_league(spark: SparkSession, path: str) -> DataFrame:
-    return summary.live_share_by_league(summary.channel_breakdown(_kept(Tables(spark, path))))
+def live_share_by_league(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.live_share_by_league(summary.channel_breakdown(_kept(Tables(spark, path), cfg)))
 
 
-def audience_profile(spark: SparkSession, path: str) -> DataFrame:
-    return summary.audience_profile(_report(Tables(spark, path)))
+def audience_profile(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.audience_profile(_report(Tables(spark, path), cfg))
 
 
-def live_match_audience(spark: SparkSession, path: str) -> DataFrame:
-    return summary.live_match_audience(_report(Tables(spark, path)))
+def live_match_audience(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.live_match_audience(_report(Tables(spark, path), cfg))
 
 
-def first_run_audience(spark: SparkSession, path: str) -> DataFrame:
-    return summary.first_run_audience(_report(Tables(spark, path)))
+def first_run_audience(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.first_run_audience(_report(Tables(spark, path), cfg))
 
 
-def top_live_match_per_round(spark: SparkSession, path: str) -> DataFrame:
-    rep = materialize(_report(Tables(spark, path)))
+def top_live_match_per_round(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    rep = materialize(_report(Tables(spark, path), cfg))
     return summary.top_live_match_per_round(summary.live_match_audience(rep), rep)
 
 
-def top_first_run_match_per_round(spark: SparkSession, path: str) -> DataFrame:
-    return summary.top_first_run_match_per_round(summary.first_run_audience(_report(Tables(spark, path))))
+def top_first_run_match_per_round(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return summary.top_first_run_match_per_round(summary.first_run_audience(_report(Tables(spark, path), cfg)))
 
 
-def top_match_per_league(spark: SparkSession, path: str) -> DataFrame:
-    winners = summary.top_first_run_match_per_round(summary.first_run_audience(_report(Tables(spark, path))))
+def top_match_per_league(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    winners = summary.top_first_run_match_per_round(summary.first_run_audience(_report(Tables(spark, path), cfg)))
     return summary.top_match_per_league(winners)
 
 
 def _summary_tables(t: Tables, cfg: RunConfig) -> dict[str, DataFrame]:
-    rep = materialize(_report(t))
+    rep = materialize(_report(t, cfg))
     breakdown = summary.channel_breakdown(summary.keep_live_or_first(rep))
     labels = summary.blank_repeated_labels(breakdown)
     first_run = summary.first_run_audience(rep)
@@ -538,14 +538,14 @@ def untranslated_titles(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- winter sports ------------------------------------------------------------
 
-def ski_schedule(spark: SparkSession, path: str) -> DataFrame:
+def ski_schedule(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return winter.ski_schedule(t.web_pages, t.event_codes)
+    return winter.ski_schedule(t.web_pages, t.event_codes, cfg.season)
 
 
-def curling_schedule(spark: SparkSession, path: str) -> DataFrame:
+def curling_schedule(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, path)
-    return winter.curling_schedule(t.web_pages, t.zone_list)
+    return winter.curling_schedule(t.web_pages, t.zone_list, cfg.season)
 
 
 def winter_calendar(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -553,8 +553,8 @@ def winter_calendar(spark: SparkSession, path: str, cfg: RunConfig = DEFAULT) ->
     t = Tables(spark, path)
     winter.events_to_fetch(winter.extract_event_links(t.web_pages)) \
         .write.parquet(f"{run_folder(spark, 'winter')}/events_to_fetch")
-    return winter.winter_calendar(winter.ski_schedule(t.web_pages, t.event_codes),
-                                  winter.curling_schedule(t.web_pages, t.zone_list),
+    return winter.winter_calendar(winter.ski_schedule(t.web_pages, t.event_codes, cfg.season),
+                                  winter.curling_schedule(t.web_pages, t.zone_list, cfg.season),
                                   t.event_codes, cfg.winter_as_of)
 
 
