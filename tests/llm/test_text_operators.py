@@ -28,7 +28,12 @@ def prose(seed, words, vocabulary=400):
     return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(words))
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_contamination_matches_brute_force(spark, monkeypatch, limit):
+    if limit is not None:
+        # A benchmark beyond both limits is joined by a shuffle, without the test of known fingerprints.
+        monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", limit)
+        monkeypatch.setattr(decontaminate, "MAX_TESTED_FINGERPRINTS", limit)
     shared = prose(1, 30)
     rows = [(1, "Start " + shared.upper() + " end"), (2, None), (3, ""), (4, prose(2, 300)),
             (5, "x " * 40 + "y"), (6, "say Hello, world!"), (7, shared[:20])]
