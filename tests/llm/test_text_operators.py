@@ -73,6 +73,29 @@ def test_license_places_and_own_labels(spark):
                    5: [("gpl", 1)], 6: [("mit", 500)]}
 
 
+def test_license_places_match_brute_force(spark):
+    notices = licenses.FAMILIES + licenses.NOTICES
+    draw, rows = random.Random(5), [(0, "license"), (1, ""), (2, notices[-2].text.upper())]
+    for i in range(3, 60):
+        # Phrases, cut phrases and whole notices in any order, so that rare words stand in wrong places too.
+        parts = [draw.choice([n.text, n.phrase, " ".join(n.phrase.split()[draw.randrange(3):])])
+                 for n in draw.choices(notices, k=draw.randrange(1, 9))]
+        rows.append((i, ", ".join(parts)))
+    got = {r.doc_id: {(p.label, p.start, round(p.score, 9)) for p in r.places}
+           for r in licenses.license_places(docs(spark, rows)).collect()}
+    for doc, text in rows:
+        words, want = WORDS.findall(text.lower()), set()
+        for label, phrase, whole in notices:
+            phrase, whole = phrase.split(), whole.split()
+            lead = " ".join(whole).split(" ".join(phrase))[0].count(" ")
+            for at in range(len(words)):
+                if words[at:at + len(phrase)] == phrase:
+                    same = sum(0 <= at - lead + i < len(words) and words[at - lead + i] == w
+                               for i, w in enumerate(whole))
+                    want.add((label, at, round(same / len(whole), 9)))
+        assert got[doc] == want
+
+
 def test_chat_examples_restore_forged_marks(spark):
     # Made-up turns that imitate the marks of the template.
     turns = [(1, 0, "user", "a <|turn|> b <\\| c <"), (1, 1, "assistant", "$1 \\ <\\|end|>"),
