@@ -12,7 +12,7 @@ own row, without a shuffle.
 
 Defined results: a null or empty text has no words and no places; repeated rows
 each get their own result; an empty table gives an empty result; columns other
-than the text pass through unread.
+than the text pass through unread, but ``places`` and ``n_words`` are replaced.
 """
 
 from __future__ import annotations
@@ -154,13 +154,15 @@ def _places(notices: tuple[Notice, ...], frequency: dict[str, int]) -> Column:
 def license_places(documents: DataFrame, text_col: str = "text",
                    notices: tuple[Notice, ...] = FAMILIES + NOTICES) -> DataFrame:
     """Add ``n_words`` and ``places``: ``array<struct<label, start, score>>``, by notice and start."""
+    # All columns travel in one, so that their names never meet those used here.
+    kept = F.struct(*[c for c in documents.columns if c not in ("n_words", "places")]).alias("row")
     # Letters beyond A-Z are lowered too: no notice holds one, and ``lower`` is far faster.
-    words = documents.withColumn("words", words_of(F.lower(text_col), lowered=True))
+    words = documents.select(kept, words_of(F.lower(text_col), lowered=True).alias("words"))
     vocabulary = sorted({w for n in notices for w in n.phrase.split()})
     frequency = document_frequencies(words, vocabulary)
     rare = sorted({w for n in notices for w, _ in _rarest(n.phrase.split(), frequency)})
     held = F.array_compact(F.transform("words", lambda w, i: F.when(
         w.isin(rare), F.struct(w.alias("word"), i.alias("at")))))
-    found = words.withColumn("rare", held)
-    return found.withColumn("places", _places(notices, frequency)) \
-        .withColumn("n_words", F.size("words").cast("long")).drop("words", "rare")
+    found = words.withColumn("rare", held).select(
+        "row", _places(notices, frequency).alias("places"), F.size("words").cast("long").alias("n_words"))
+    return found.select("row.*", "places", "n_words")

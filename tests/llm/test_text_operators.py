@@ -73,6 +73,14 @@ def test_license_places_and_own_labels(spark):
                    5: [("gpl", 1)], 6: [("mit", 500)]}
 
 
+def test_license_places_keep_columns_of_any_name(spark):
+    table = spark.createDataFrame([("MIT license", 1, 2, 3, 4)],
+                                  "text string, words int, rare int, row int, places int")
+    row = licenses.license_places(table).first()
+    assert (row.text, row.words, row.rare, row.row, row.places[0].label, row.n_words) == (
+        "MIT license", 1, 2, 3, "mit", 2)
+
+
 def test_license_places_match_brute_force(spark):
     notices = licenses.FAMILIES + licenses.NOTICES
     draw, rows = random.Random(5), [(0, "license"), (1, ""), (2, notices[-2].text.upper())]
