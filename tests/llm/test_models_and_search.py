@@ -73,3 +73,12 @@ def test_neighbours_reach_recall_with_copies_and_odd_vectors(spark):
         hits += len(set(own.vec_id) & set(best))
     assert set(found.query_id) == set(range(0, 1500, 100)) and hits >= 0.9 * 150
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    documents = spark.range(7000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    labels = spark.range(7000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic")
+    kept = labels.filter("crc32(cast(doc_id AS string)) % 5 != 0").count()
+    words = toxicity._training_words(documents, labels, "toxic")
+    assert kept > 5000 and words.count() == kept
+    assert toxicity._texts_with_bucket(words)[:, :toxicity.BUCKETS].sum() == kept
