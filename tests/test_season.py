@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from airwave.operators import exports, season
+from pyspark.sql import functions as F
+
+from airwave.operators import exports, season, summary
+from airwave.operators.report import matched_airings
 from airwave.schemas import EXPORT_GRID
 from tests.builders import metrics, rated_rows
 
@@ -94,3 +97,43 @@ def test_coverage_of_every_fixture(spark):
             for r in found.collect()} == {
         ("EPL", 1): ("live", 3, 1, at(5, 20), Decimal(11)), ("EPL", 2): ("not shown", 0, 0, None, None),
         ("EPL", 3): ("unknown", 0, 0, None, None), ("La Liga", 1): ("live", 1, 1, at(5, 20), Decimal(1))}
+
+
+def test_leagues_are_released_without_moving_the_report(spark, capsys):
+    row = "league string, reason string, " + ", ".join(
+        f"{c} string" for c in season.REPORT_COLUMNS if c not in ("league", "reason", "released"))
+    empty = [None] * (len(season.REPORT_COLUMNS) - 3)
+    report = spark.createDataFrame([("EPL", None, *empty), ("EPL", "no round", *empty), ("La Liga", None, *empty)], row)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        released = season.with_release(report)
+        released.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(tuple(r) for r in released.select("league", "released").collect()) == [
+            ("EPL", False), ("EPL", False), ("La Liga", True)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_airings_stay_in_place_when_matched_to_fixtures(spark, capsys):
+    aliases = spark.createDataFrame([("Alpha", "A")], "alias string, team_code string")
+    teams = spark.createDataFrame([("A", "Alpha")], "team_code string, name string")
+    matched_airings(rated_rows(spark, [{}]), fixtures(spark), aliases, teams).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_summaries_carry_only_the_metrics_they_add_up(spark):
+    block = metrics("5", "7") + metrics("1", "2", target="Women")
+    row = rated_rows(spark, [{"metrics": block}]).withColumn("dur_s", F.lit(86400))
+    slim = summary.headline_metrics(row)
+    assert {m["target"] for m in slim.first()["metrics"]} == {"All 4 years +"}
+    assert summary.league_summary(slim).collect() == summary.league_summary(row).collect()
+
+
+def test_an_airing_counts_once_for_each_audience_group(spark):
+    block = metrics("5", "7") + metrics("1", "2", target="Women") + metrics("3", "4", target="Women")
+    rows = rated_rows(spark, [{"metrics": block}]).withColumn("air", F.lit("Live"))
+    found = {r["target"]: (r["nn"], r["tvr"], r["rch"], r["share"]) for r in summary.audience_profile(rows).collect()}
+    assert found == {"All 4 years +": (1, Decimal(5), Decimal(7), 1.0), "Women": (1, Decimal(4), Decimal(6), 0.8)}
