@@ -125,3 +125,11 @@ def test_programme_that_fills_a_whole_day_joins_both_nights(spark):
         cut("甲队VS乙队", "2024-10-25", "02:00:00", "26:00:00"),
         cut("甲队VS乙队", "2024-10-26", "02:00:00", "03:00:00")]))
     assert pairs(spans.find_day_spans(airings).collect()) == [[3, 4, 5, 6]]
+
+
+def test_the_export_is_cleaned_once_for_all_steps(spark, tmp_path):
+    folder = str(tmp_path / "grid")
+    span_pair(spark, repeat_first=True).write.parquet(folder)
+    rated = spans.rated_airings(exports.clean_programme_export(spark.read.parquet(folder)), crosstab(spark))
+    assert rated.count() == 2
+    assert not [file for file in rated.inputFiles() if folder in file]

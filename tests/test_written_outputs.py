@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from airwave.functions.text import SEASON
 from airwave.operators import request_status
 from airwave.plans import jobs
 from airwave.schemas import MAGAZINE_LOG
@@ -54,8 +55,8 @@ def test_status_of_requests(spark):
                                 + [(9, day, "22:00:00", "22:30:00", "x", None)], MAGAZINE_LOG)
     slots = spark.createDataFrame(
         [(dt.datetime(2024, 10, 6, 1), dt.datetime(2024, 10, 6, 2, 20), "p", "d", league, season, channel)
-         for league, season, channel in (("EPL", "s", CHANNEL), ("La Liga", "s", CHANNEL), ("EPL", "old", "other"),
-                                         ("EPL", "s", "no code"))],
+         for league, season, channel in (("EPL", SEASON, CHANNEL), ("La Liga", SEASON, CHANNEL), ("EPL", "old", "other"),
+                                         ("EPL", SEASON, "no code"))],
         "start_ts timestamp_ntz, end_ts timestamp_ntz, programme string, description string, competition string, "
         "season string, channel string")
     airing = ("f", "EPL", "National", "2024/2025", "d", "other", "x", None)
@@ -63,7 +64,7 @@ def test_status_of_requests(spark):
         [(*airing, 1, day, "23:00:00", "26:00:00", "03:00:00"), (*airing, 2, dt.date(2024, 10, 6), "02:00:00", "02:30:00", "00:30:00")],
         "file string, league string, market string, title string, description string, channel string, weekday string, "
         "metrics string, row_no int, date date, start string, end string, dur string")
-    asked = request_status.season_requests(airings, slots, log, ("EPL", "La Liga"), "s", CHANNEL)
+    asked = request_status.season_requests(airings, slots, log, ("EPL", "La Liga"), SEASON, CHANNEL)
     crosstab = spark.createDataFrame([("La Liga", "2024-10-05 other")], "league string, span_key string")
     export = spark.createDataFrame([("EPL", f"{CHANNEL} 2024-10-05 25:00:00"), ("GER", f"{CHANNEL} 2024-10-05 21:00:00"),
                                     ("GER", f"{CHANNEL} 2024-10-05 21:00:00")], "league string, slot_key string")
