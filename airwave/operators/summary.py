@@ -25,6 +25,15 @@ EXPECTED_LEAGUES = ["EPL", "La Liga", "Bundesliga", "Ligue 1", "Serie A"]
 EXCLUDED_FROM_MATCH_TABLES = "Ligue 1"
 
 
+def headline_metrics(report: DataFrame) -> DataFrame:
+    """The report with only the metrics that the summaries add up, a small part of each block.
+
+    Summaries that compare or store whole rows then move a few values a row.
+    """
+    return report.withColumn("metrics", F.filter(
+        "metrics", lambda m: (m["target"] == HEADLINE_TARGET) & m["name"].isin(TVR, REACH)))
+
+
 def four_measures() -> list:
     """Aggregate expressions of the four measures."""
     tvr = metric_value(F.col("metrics"), name=TVR)
