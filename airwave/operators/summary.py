@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwave.functions.metrics import HEADLINE_TARGET, REACH, TVR, metric_value
-from airwave.schemas import MEASURE
+from airwave.schemas import MEASURE, METRIC
 
 BUNDESLIGA_CCTV = "Bundesliga only CCTVs"
 # Display order of leagues in the channel breakdown.
@@ -184,12 +184,16 @@ def audience_profile(report: DataFrame) -> DataFrame:
 
     ``share`` is the group's part of the audience of all viewers; groups overlap.
     """
-    targets = F.transform("metrics", lambda m: m["target"])
-    rows = report.select("league", "air", targets.alias("targets"), F.posexplode("metrics").alias("pos", "m")) \
+    # One entry for each group that an airing lists, and one for each value that is added up.
+    listed = F.transform(F.array_distinct(F.transform("metrics", lambda m: m["target"])), lambda target: F.struct(
+        target.alias("target"), F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast(METRIC["value"].dataType).alias("value"), F.lit(True).alias("lists")))
+    valued = F.transform(F.filter("metrics", lambda m: m["name"].isin(TVR, REACH)), lambda m: F.struct(
+        m["target"].alias("target"), m["name"].alias("name"), m["value"].alias("value"), F.lit(False).alias("lists")))
+    rows = report.select("league", "air", F.explode(F.concat(listed, valued)).alias("m")) \
         .filter(F.col("m.target").isNotNull())
     groups = rows.groupBy("league", "air", F.col("m.target").alias("target")).agg(
-        # An airing counts once, at the group's first metric.
-        F.count_if(F.array_position("targets", F.col("m.target")) == F.col("pos") + 1).alias("nn"),
+        F.count_if("m.lists").alias("nn"),
         *[F.coalesce(F.sum(F.when(F.col("m.name") == name, F.col("m.value"))), F.lit(0)).cast(MEASURE).alias(alias)
           for name, alias in ((TVR, "tvr"), (REACH, "rch"))])
     every = F.max(F.when(F.col("target") == HEADLINE_TARGET, F.col("tvr"))).over(Window.partitionBy("league", "air"))
