@@ -20,9 +20,12 @@ def training_labels(labels: DataFrame, label_col: str, id_col: str = "doc_id") -
 
 def all_training_texts(documents: DataFrame, labels: DataFrame, label_col: str,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``text`` and ``label`` of every labelled document outside the held-out fold."""
+    """``text`` and ``label`` of every labelled document outside the held-out fold.
+
+    Labels grow with the documents, so they are merged at every size and never broadcast.
+    """
     texts = documents.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text"))
-    return texts.join(training_labels(labels, label_col, id_col), "labelled").select("text", "label")
+    return texts.join(training_labels(labels, label_col, id_col).hint("merge"), "labelled").select("text", "label")
 
 
 def training_texts(documents: DataFrame, labels: DataFrame, label_col: str, max_rows: int,
