@@ -184,6 +184,7 @@ def _mapped(df: DataFrame, source: str, target: str, rank_file: str, pattern: st
         for batch in frames:
             made = pa.array(convert(codec, batch.column(source)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
+        codec.kept.clear()      # a worker goes on to other work, which needs the memory
 
     return kept.mapInArrow(batches, T.StructType([*kept.schema.fields,
                                                   T.StructField(target, T.BinaryType())]))

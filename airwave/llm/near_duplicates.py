@@ -66,6 +66,14 @@ _shifts = _draw.integers(0, 1 << 63, HASHES, np.uint64)
 _places = _draw.integers(1, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
 
 
+def forget_words() -> None:
+    """Free the codes held by this process: a worker goes on to other work, which needs the memory.
+
+    Tasks call this function and never name ``_codes`` itself, since a task gets its own copy of such an object.
+    """
+    _codes.clear()
+
+
 def shingles(words: list[str]) -> np.ndarray:
     """A 64-bit code for each run of ``SHINGLE`` words, in order."""
     codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
@@ -119,7 +127,7 @@ def _described(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 [*batch.columns[1:], pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()),
                  pa.array(sizes, pa.int32())],
                 ["id", "print", "key", "signature", "size"])
-        _codes.clear()      # a worker goes on to other work, which needs the memory
+        forget_words()
 
     return rows.mapInArrow(batches, T.StructType([
         *rows.schema.fields[1:], T.StructField("key", T.BinaryType()),
@@ -282,7 +290,7 @@ def _links_inside(members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers[found]), pa.array(links[found], pa.int64()),
                  pa.array(numbers[least[found]], mask=least[found] == found)], ["no", "links", "linked_to"])
-        _codes.clear()
+        forget_words()
 
     return _in_blocks(members).mapInArrow(batches, "no long, links long, linked_to long")
 

@@ -62,6 +62,14 @@ _met = Buckets()
 _marked = np.array([[_met[word] for word in group] for group in MARKERS])
 
 
+def forget_words() -> None:
+    """Free the buckets held by this process: a worker goes on to other work, which needs the memory.
+
+    Tasks call this function and never name ``_met`` itself, since a task gets its own copy of such an object.
+    """
+    _met.clear()
+
+
 def word_buckets(text: str | None) -> tuple[np.ndarray, int]:
     """Bucket pairs of the words of a whole text, and its language group."""
     words = WORDS.findall((text or "").lower())
@@ -192,7 +200,7 @@ def _training_words(documents: DataFrame, labels: DataFrame, label_col: str) ->
                 [pa.array([p.astype("<u2").tobytes() for p, _ in made], pa.binary()),
                  pa.array([g for _, g in made], pa.int32()), batch.column("label")],
                 ["pairs", "language", "label"])
-        _met.clear()        # a worker goes on to other work, which needs the memory
+        forget_words()
 
     return all_training_texts(documents, labels, label_col).mapInArrow(
         batches, "pairs binary, language int, label int")
@@ -280,7 +288,7 @@ def score(documents: DataFrame, network: Network, text_col: str = "text",
             values = [shared.value.score(*word_buckets(t.as_py())) for t in batch.column(text_col)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],
                                              [*batch.schema.names, score_col])
-        _met.clear()
+        forget_words()
 
     kept = documents.drop(score_col)
     return kept.mapInArrow(batches, T.StructType([*kept.schema.fields,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gc
 import hashlib
 import os
 import random
@@ -9,10 +11,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airwave.llm import (
-    bpe, chat, decontaminate, licenses, near_duplicates, repeated_bytes, repeated_lines)
+    bpe, chat, decontaminate, licenses, near_duplicates, repeated_bytes, repeated_lines, toxicity)
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS = "doc_id long, text string, lang string, fp long, row string"
@@ -141,6 +144,24 @@ def test_bpe_equals_the_reference_encoder(codec):
         assert codec.decode(ids).decode() == text
 
 
+def test_workers_forget_words_after_their_tasks(spark, tmp_path):
+    texts = docs(spark, [(i, f"plain words with wordmadeup {i}") for i in range(40)]).repartition(8)
+    ranks = tmp_path / "ranks"
+    ranks.write_bytes(b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256)))
+    network = toxicity._start(np.ones((2, 2 * toxicity.BUCKETS)), np.array([1, 1]))
+    for made in (near_duplicates._described(texts, "doc_id", "text"), toxicity.score(texts, network),
+                 bpe.encode(texts, str(ranks))):
+        made.write.format("noop").mode("overwrite").save()
+
+    def held(frames):
+        list(frames)
+        caches = [near_duplicates._codes, toxicity._met,
+                  *(o.kept for o in gc.get_objects() if isinstance(o, bpe.Codec))]
+        yield pa.RecordBatch.from_pydict({"n": [sum("wordmadeup" in "".join(cache) for cache in caches)]})
+
+    assert {r.n for r in spark.range(0, 16, 1, 16).mapInArrow(held, "n long").collect()} == {0}
+
+
 def test_repeated_lines_keep_first_copies(spark):
     rows = [(1, "a b c d e f\nhi\nu v w x y"), (2, "q\nhi\nz"), (3, "new\na b c d e f\nhi\nend"),
             (4, "hi\nu v w x y"), (5, None), (6, ""), (6, "")]
