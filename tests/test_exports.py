@@ -87,6 +87,12 @@ def test_tag_report_files_by_prefix_and_sheet(spark):
     assert out == {("epl_lower.xlsx", None, "programme", 3), ("GER_span.xlsx", "Bundesliga", "crosstab", 8)}
 
 
+def test_export_rows_are_cleaned_where_they_are_read(spark, capsys):
+    exports.clean_crosstab_export(crosstab_grid(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "hashpartitioning" not in plan
+
+
 def test_fill_down_across_row_blocks_matches_one_block(spark, small_tables, monkeypatch):
     """Markets carried across many small row blocks equal those of one block per file."""
     import os
