@@ -133,3 +133,18 @@ def test_the_export_is_cleaned_once_for_all_steps(spark, tmp_path):
     rated = spans.rated_airings(exports.clean_programme_export(spark.read.parquet(folder)), crosstab(spark))
     assert rated.count() == 2
     assert not [file for file in rated.inputFiles() if folder in file]
+
+
+def test_many_dropped_rows_are_looked_up_without_shuffling_the_airings(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, 'GER_w1.xlsx') AS file", "CAST(id AS int) AS row_no", "'m' AS metrics")
+    dropped = rows.filter("row_no % 2 = 1").unionByName(rows.filter("row_no = 1")).select("file", "row_no")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Far less than 10,000 rows of file and number take, more than their lists by block.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        kept = spans.without_rows(rows, dropped)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.row_no for r in kept.collect()) == sorted([*range(0, 20_000, 2), 7])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
